@@ -51,13 +51,13 @@ def ordinal(df: DataFrame, order_col: str, keys: list[str] | None = None, out_co
     """
     keys = list(keys or [])
     b = with_range_bucket(df, order_col, n_buckets)
-    counts = b.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    counts = b.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     w = Window.partitionBy(*keys).orderBy(_BUCKET)
     counts = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        "_offset", F.coalesce(F.sum("_bucket_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     if total_col:
-        counts = counts.withColumn(total_col, F.sum("_n").over(Window.partitionBy(*keys)))
-    counts = counts.drop("_n")
+        counts = counts.withColumn(total_col, F.sum("_bucket_rows").over(Window.partitionBy(*keys)))
+    counts = counts.drop("_bucket_rows")
     if not keys:
         # One row per range bucket: the bucket count bounds this side's size.
         counts = F.broadcast(counts)

@@ -22,6 +22,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return ("",)
+    if hasattr(v, "ndim") and v.ndim > 0:
+        return ("l",) + tuple(_norm(x) for x in v.tolist())
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, (int, float)) or type(v).__module__ == "numpy" and hasattr(v, "dtype") and v.dtype.kind in "iuf":

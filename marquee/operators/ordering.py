@@ -33,7 +33,7 @@ def with_range_bucket(df: DataFrame, order_col: str, n_buckets: int | None = Non
     n = n_buckets or _bucket_count(df)
     probs = [i / n for i in range(1, n)]
     bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if n > 1 else []
-    splits = sorted({float(b) for b in bounds if b is not None})
+    splits = sorted({float(b) for b in bounds if b is not None}) or [0.0]
     splits = [float("-inf")] + splits + [float("inf")]
     tmp = "_order_as_double"
     out = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET, handleInvalid="keep") \

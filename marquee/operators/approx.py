@@ -10,12 +10,17 @@ from pyspark.sql import types as T
 
 
 def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct users, movies and (user, movie) pairs; exact distinct seq."""
-    return ratings.agg(
+    """HyperLogLog++ estimates of distinct users, movies and (user, movie) pairs; exact distinct seq.
+
+    Lines are first reduced to one per seq (one shuffle); then a single pass keeps
+    three fixed-size sketches and a row count. Mixing the sketches with an exact
+    ``count(DISTINCT seq)`` instead would make Spark build sketches per seq group.
+    """
+    return ratings.dropDuplicates(["seq"]).agg(
         F.approx_count_distinct("user_id", rsd).alias("n_users"),
         F.approx_count_distinct("movie_id", rsd).alias("n_movies"),
         F.approx_count_distinct(F.struct("user_id", "movie_id"), rsd).alias("n_pairs"),
-        F.count_distinct("seq").alias("n_rows"))
+        F.count(F.lit(1)).alias("n_rows"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, min_ratings: int = 25, accuracy: int = 1000) -> DataFrame:

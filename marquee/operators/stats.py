@@ -161,3 +161,20 @@ def top_tags_per_movie(tags_norm: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy("movie_id").orderBy(F.desc("n_users"), F.asc("tag_norm"))
     return (c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("movie_id", F.col("rank").cast("int"), "tag_norm", "n_users"))
+
+
+def genre_year_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings count and mean per (genre, UTC year of rating), from per-(movie, year) partial sums."""
+    r = ratings.where(F.col("epoch_s").isNotNull()).withColumn("year", F.year(rating_time("epoch_s")))
+    sums = r.groupBy("movie_id", "year").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    g = movie_genres(movies).join(sums, "movie_id", "inner")
+    return g.groupBy("genre", "year").agg(F.sum("_n").alias("n_ratings"),
+                                          (F.sum("_s") / F.sum("_n")).alias("avg_rating"))
+
+
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Per movie, the number of ratings at each star value, with the movie's total."""
+    h = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("movie_id")
+    return h.withColumn("n_movie", F.sum("n").over(w)).withColumn("share", F.col("n") / F.col("n_movie")) \
+        .select("movie_id", "rating", "n", "share")

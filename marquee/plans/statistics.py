@@ -205,4 +205,30 @@ DISTINCT_USERS_IN_ORDER_SQL = """
 SELECT user_id, min(seq) AS first_seq FROM ratings GROUP BY user_id ORDER BY first_seq
 """
 
+
+
+def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings count and mean rating per genre and calendar year of rating, for catalogue planning."""
+    return stats.genre_year_trends(usable_ratings(spark, data_dir), load(spark, data_dir, "movies"))
+
+
+GENRE_YEAR_TRENDS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}), g AS ({MOVIE_GENRES_SQL})
+SELECT genre, CAST(year(make_timestamp(epoch_s * 1000000)) AS INTEGER) AS year, count(*) AS n_ratings,
+       avg(rating) AS avg_rating
+FROM v JOIN g ON v.movie_id = g.movie_id WHERE epoch_s IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, how many valid ratings sit at each star value and their share of the movie's ratings."""
+    return stats.rating_histogram(usable_ratings(spark, data_dir))
+
+
+RATING_HISTOGRAM_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+h AS (SELECT movie_id, rating, count(*) AS n FROM v GROUP BY movie_id, rating)
+SELECT movie_id, rating, n, n / sum(n) OVER (PARTITION BY movie_id) AS share FROM h
+"""
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "stats")]

@@ -18,6 +18,8 @@ CASES = [
     (S.catalogue_with_links, S.CATALOGUE_WITH_LINKS_SQL),
     (S.top_tags_per_movie, S.TOP_TAGS_PER_MOVIE_SQL),
     (S.distinct_users_in_order, S.DISTINCT_USERS_IN_ORDER_SQL),
+    (S.genre_year_trends, S.GENRE_YEAR_TRENDS_SQL),
+    (S.rating_histogram, S.RATING_HISTOGRAM_SQL),
 ]
 
 

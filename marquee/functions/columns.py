@@ -93,9 +93,14 @@ def _nfc_lower_squash(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+# The normaliser is deterministic, but marking it otherwise keeps the optimiser from
+# copying the Python call into filters it infers for other branches of a plan.
+_nfc_lower_squash_once = _nfc_lower_squash.asNondeterministic()
+
+
 def normalise_tag(tag="tag") -> Column:
     """Tag text in Unicode NFC, lower case, trimmed, with inner white-space runs squashed to one space."""
-    return _nfc_lower_squash(_col(tag))
+    return _nfc_lower_squash_once(_col(tag))
 
 
 def seeded_unit(*parts) -> Column:

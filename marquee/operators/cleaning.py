@@ -104,8 +104,19 @@ def lookups(genres: DataFrame, occupations: DataFrame) -> DataFrame:
     return g.unionByName(o)
 
 
+def with_tag_norm(tags: DataFrame) -> DataFrame:
+    """Add ``tag_norm`` (NFC, lower case, squashed white space; '' for a missing tag).
+
+    The Python normaliser runs once per distinct tag text, not once per line: the
+    distinct texts are normalised and joined back, so the join and everything after
+    it stay in the JVM.
+    """
+    texts = tags.select("tag").where(F.col("tag").isNotNull()).distinct() \
+        .withColumn("tag_norm", C.normalise_tag("tag"))
+    return tags.join(texts, "tag", "left").withColumn("tag_norm", F.coalesce(F.col("tag_norm"), F.lit("")))
+
+
 def clean_tags(tags: DataFrame) -> DataFrame:
     """Distinct tag lines with a normalised tag; rows whose normalised tag is empty are kept
     with ``tag_norm`` empty so that the caller can route them to quarantine."""
-    d = tags.dropDuplicates(["user_id", "movie_id", "tag", "epoch_s"])
-    return d.withColumn("tag_norm", C.normalise_tag("tag"))
+    return with_tag_norm(tags.dropDuplicates(["user_id", "movie_id", "tag", "epoch_s"]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import rating_time
+from marquee.functions.columns import rating_time, split_genres
 from marquee.operators.cleaning import movie_genres
 
 
@@ -124,11 +124,14 @@ def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     then joined to the catalogue's (movie, genre) rows.
     """
     um = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
-    cat = movies.select("movie_id")
-    user_total = um.join(cat, "movie_id", "left_semi").groupBy("user_id").agg(F.sum("_n").alias("_total"))
-    g = um.join(movie_genres(movies), "movie_id", "inner")
+    cat = um.join(movies.select("movie_id", split_genres("genres", distinct=True).alias("_g")), "movie_id", "inner")
+    # A NULL genre entry per catalogued rating carries the user's total through the
+    # same aggregation, so no second pass or join is needed for the share.
+    g = cat.select("user_id", "_n", "_s",
+                   F.explode(F.concat("_g", F.array(F.lit(None).cast("string")))).alias("genre"))
     prof = g.groupBy("user_id", "genre").agg(F.sum("_n").alias("n_ratings"), F.sum("_s").alias("_s"))
-    return (prof.join(user_total, "user_id", "inner")
+    total = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("user_id"))
+    return (prof.withColumn("_total", total).where(F.col("genre").isNotNull())
             .select("user_id", "genre", "n_ratings", (F.col("_s") / F.col("n_ratings")).alias("avg_rating"),
                     (F.col("n_ratings") / F.col("_total")).alias("share")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import stats
-from marquee.operators.cleaning import clean_tags, clean_viewers
+from marquee.operators.cleaning import clean_viewers, with_tag_norm
 from marquee.operators.ordering import first_appearance
 from marquee.plans.common import (MOVIE_GENRES_SQL, VALID_RATINGS_SQL, load, rating_lines,
                                   usable_ratings)
@@ -184,7 +184,8 @@ FROM movies m LEFT JOIN links l ON m.movie_id = l.movie_id LEFT JOIN c ON m.movi
 
 def top_tags_per_movie(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Each movie's five normalised tags with the most distinct taggers."""
-    return stats.top_tags_per_movie(clean_tags(load(spark, data_dir, "tags")), n=n)
+    tags = load(spark, data_dir, "tags").select("movie_id", "user_id", "tag").distinct()
+    return stats.top_tags_per_movie(with_tag_norm(tags), n=n)
 
 
 TOP_TAGS_PER_MOVIE_SQL = """

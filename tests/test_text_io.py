@@ -86,3 +86,25 @@ def test_sorted_tsv_files_concatenate_in_order(spark, tmp_out):
         with open(os.path.join(out, f)) as fh:
             keys += [tuple(int(v) for v in line.split("\t")[:2]) for line in fh]
     assert keys == sorted(keys) and len(keys) == 5000
+
+
+def test_pipe_and_csv_dimension_readers(spark, tmp_out):
+    users = os.path.join(tmp_out, "u.user")
+    # Made-up demographics lines.
+    _write(users, "1|24|M|technician|85711\n2|53|F|other|01234\n3|23|M|writer|T8H1N\n")
+    got = {r["user_id"]: r["zip"] for r in T.read_users(spark, users).collect()}
+    assert got == {1: "85711", 2: "01234", 3: "T8H1N"}
+    links = os.path.join(tmp_out, "links.csv")
+    _write(links, "movieId,imdbId,tmdbId\n1,0114709,862\n2,0113497,\n")
+    got = {r["movie_id"]: (r["imdb_id"], r["tmdb_id"]) for r in T.read_links_csv(spark, links).collect()}
+    assert got == {1: ("0114709", "862"), 2: ("0113497", None)}
+    tags = os.path.join(tmp_out, "tags.csv")
+    _write(tags, 'userId,movieId,tag,timestamp\n2,60756,"funny, dark",1445714994\n2,89774,Boxing story,1445715207\n')
+    assert sorted(r["tag"] for r in T.read_tags_csv(spark, tags).collect()) == ["Boxing story", "funny, dark"]
+    wide = os.path.join(tmp_out, "u.item")
+    flags = "|".join(["0", "1"] + ["0"] * 17)
+    _write(wide, f"1|Toy Story (1995)|01-Jan-1995||http://example.invalid/1|{flags}\n")
+    w = T.read_items_wide(spark, wide).collect()[0]
+    assert w["title"] == "Toy Story (1995)" and w["flag_1"] == 1 and w["video_release_date"] is None
+    new = T.ratings_from_rows(spark, [(0, 260, 4), (0, 1, 3)])
+    assert new.count() == 2 and dict(new.dtypes)["rating"] == "double"

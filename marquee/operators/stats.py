@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import rating_time, split_genres
 from marquee.operators.cleaning import movie_genres
+from marquee.operators.topk import top_n
 
 
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -65,9 +66,8 @@ def popular_movies_per_genre(ratings: DataFrame, movies: DataFrame, n: int = 10)
     """The ``n`` most rated catalogued movies of each genre, ties to the smaller movie id."""
     stats = per_movie_sums(ratings)
     g = movie_genres(movies).join(stats, "movie_id", "inner")
-    w = Window.partitionBy("genre").orderBy(F.desc("_n"), F.asc("movie_id"))
-    return (g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("genre", F.col("rank").cast("int"), "movie_id",
+    return (top_n(g, n, [F.desc("_n"), F.asc("movie_id")], per=["genre"])
+            .select("genre", "rank", "movie_id",
                     F.col("_n").alias("n_ratings"), (F.col("_s") / F.col("_n")).alias("avg_rating")))
 
 
@@ -78,12 +78,9 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 25, min_rat
     final ordering is a top-n (``TakeOrderedAndProject``), not a full sort.
     """
     stats = item_rating_stats(ratings).where(F.col("n_ratings") >= min_ratings)
-    top = (stats.join(movies.select("movie_id", "title"), "movie_id", "inner")
-           .orderBy(F.desc("avg_rating"), F.asc("movie_id")).limit(n))
-    # At most n rows remain, so numbering them needs no partitioning.
-    w = Window.orderBy(F.desc("avg_rating"), F.asc("movie_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "movie_id", "title",
-                      "avg_rating", "n_ratings")
+    top = top_n(stats.join(movies.select("movie_id", "title"), "movie_id", "inner"), n,
+                [F.desc("avg_rating"), F.asc("movie_id")])
+    return top.select("rank", "movie_id", "title", "avg_rating", "n_ratings")
 
 
 def ratings_per_year(ratings: DataFrame) -> DataFrame:
@@ -161,9 +158,8 @@ def top_tags_per_movie(tags_norm: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` normalised tags of each movie with the most distinct taggers, ties by tag text."""
     t = tags_norm.where(F.col("tag_norm") != "").select("movie_id", "tag_norm", "user_id").distinct()
     c = t.groupBy("movie_id", "tag_norm").agg(F.count(F.lit(1)).alias("n_users"))
-    w = Window.partitionBy("movie_id").orderBy(F.desc("n_users"), F.asc("tag_norm"))
-    return (c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("movie_id", F.col("rank").cast("int"), "tag_norm", "n_users"))
+    return top_n(c, n, [F.desc("n_users"), F.asc("tag_norm")], per=["movie_id"]) \
+        .select("movie_id", "rank", "tag_norm", "n_users")
 
 
 def genre_year_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:

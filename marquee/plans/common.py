@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and the SQL fragments their reference queries share."""
+"""Inputs shared by the jobs, and the SQL fragments shared by their DuckDB checks."""
 
 from __future__ import annotations
 

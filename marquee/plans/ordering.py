@@ -145,5 +145,5 @@ mu AS (SELECT f.fold, (SELECT avg(rating) FROM p WHERE p.fold <> f.fold) AS mu F
 r AS (SELECT p.fold, count(*) AS n, sqrt(avg((rating - mu) * (rating - mu))) AS rmse
       FROM p JOIN mu ON p.fold = mu.fold GROUP BY p.fold)
 SELECT fold, n, rmse FROM r
-UNION ALL SELECT 0, sum(n), avg(rmse) FROM r
+UNION ALL SELECT 0, CAST(sum(n) AS BIGINT), avg(rmse) FROM r
 """

@@ -74,3 +74,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str, spark: SparkSession | None = None):
+    """Write ``df`` once as Parquet under a new folder of the shared checkpoint folder and
+    return a DataFrame that reads it back.
+
+    This cuts the lineage like a reliable ``checkpoint()`` does, but computes the
+    plan only once (a checkpoint runs the plan for its count and again for its
+    write unless the data is cached), and the copy is an ordinary table that any
+    executor can read after another one is lost.
+    """
+    spark = spark or df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)

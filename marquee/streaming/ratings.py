@@ -10,6 +10,7 @@ from marquee.functions.columns import is_valid_rating, rating_time
 from marquee.operators.cleaning import bad_line_reason
 from marquee.operators.quality import WEEK_S
 from marquee.operators.ordering import running_max_before
+from marquee.session import materialize
 from marquee.sources.published import _fs, latest_version, publish, read_latest
 
 
@@ -128,7 +129,7 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
         if latest_version(spark, f"{out_dir}/high_water/batch={batch_id}"):
             return
         prior = carried(batch_id)
-        b = batch.select("seq", "user_id", "rating", "epoch_s").checkpoint()
+        b = materialize(batch.select("seq", "user_id", "rating", "epoch_s"), "daily_batch", spark)
         hw = running_max_before(b, "seq", "epoch_s", "_hw")
         mark = F.greatest(F.col("_hw"), F.lit(prior).cast("bigint"))
         late = mark.isNotNull() & (F.col("epoch_s") < mark - F.lit(lateness_s))

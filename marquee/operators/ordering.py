@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 _BUCKET = "_range_bucket"
 
 
@@ -42,14 +44,18 @@ def with_range_bucket(df: DataFrame, order_col: str, n_buckets: int | None = Non
 
 
 def ordinal(df: DataFrame, order_col: str, keys: list[str] | None = None, out_col: str = "pos",
-            total_col: str | None = None, n_buckets: int | None = None) -> DataFrame:
+            total_col: str | None = None, n_buckets: int | None = None, write_input: bool = True) -> DataFrame:
     """Number rows 1, 2, ... by ``order_col`` within each group of ``keys`` (the whole table when
     no keys are given). ``order_col`` must be unique within a group.
 
     With ``total_col`` the group's row count is added as well, which is what
-    contiguous folds need.
+    contiguous folds need. The input is read three times (bounds, counts,
+    numbering), so by default it is written once and read back: its upstream
+    work, such as a de-duplicating shuffle, then runs once instead of three times.
     """
     keys = list(keys or [])
+    if write_input:
+        df = materialize(df, "ordinal_input")
     b = with_range_bucket(df, order_col, n_buckets)
     counts = b.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     w = Window.partitionBy(*keys).orderBy(_BUCKET)
@@ -66,12 +72,15 @@ def ordinal(df: DataFrame, order_col: str, keys: list[str] | None = None, out_co
     return joined.withColumn(out_col, (rn + F.col("_offset")).cast("bigint")).drop(_BUCKET, "_offset")
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                       write_input: bool = True) -> DataFrame:
     """The largest ``value_col`` among rows with a smaller ``order_col`` (NULL for the first row).
 
     Same range buckets as ``ordinal``: the maximum of each earlier bucket comes from a
     per-bucket aggregate, the rest from a running maximum inside the bucket.
     """
+    if write_input:
+        df = materialize(df, "running_max_input")
     b = with_range_bucket(df, order_col)
     per_bucket = b.groupBy(_BUCKET).agg(F.max(value_col).alias("_bmax"))
     w = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -130,7 +130,7 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
             return
         prior = carried(batch_id)
         b = materialize(batch.select("seq", "user_id", "rating", "epoch_s"), "daily_batch", spark)
-        hw = running_max_before(b, "seq", "epoch_s", "_hw")
+        hw = running_max_before(b, "seq", "epoch_s", "_hw", write_input=False)
         mark = F.greatest(F.col("_hw"), F.lit(prior).cast("bigint"))
         late = mark.isNotNull() & (F.col("epoch_s") < mark - F.lit(lateness_s))
         flagged = hw.withColumn("_late", late)

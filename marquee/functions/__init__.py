@@ -12,6 +12,7 @@ from marquee.functions.columns import (
     seeded_unit,
     split_genres,
     title_year,
+    utc_day,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "seeded_unit",
     "split_genres",
     "title_year",
+    "utc_day",
 ]

@@ -73,10 +73,16 @@ def title_year(title="title") -> Column:
 
 
 def rating_time(epoch_s="epoch_s") -> Column:
-    """Epoch seconds to a timestamp (sessions run in UTC)."""
+    """Epoch seconds to a timestamp (an instant; shown in the session's time zone)."""
     return F.timestamp_seconds(_col(epoch_s))
 
 
+def utc_day(epoch_s="epoch_s") -> Column:
+    """The UTC calendar date of epoch seconds, whatever the session's time zone."""
+    days = F.floor(_col(epoch_s) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def parse_day_month_year(text) -> Column:
     """'DD-Mon-YYYY' text (English month abbreviations) to a date; NULL when empty or unparsable."""
     t = F.trim(_col(text))

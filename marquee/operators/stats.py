@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import rating_time, split_genres
+from marquee.functions.columns import rating_time, split_genres, utc_day
 from marquee.operators.cleaning import movie_genres
 from marquee.operators.topk import top_n
 
@@ -85,7 +85,7 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 25, min_rat
 
 def ratings_per_year(ratings: DataFrame) -> DataFrame:
     """Rows, distinct raters and mean rating per UTC calendar year of the rating time."""
-    r = ratings.where(F.col("epoch_s").isNotNull()).withColumn("year", F.year(rating_time("epoch_s")))
+    r = ratings.where(F.col("epoch_s").isNotNull()).withColumn("year", F.year(utc_day("epoch_s")))
     return r.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
@@ -164,7 +164,7 @@ def top_tags_per_movie(tags_norm: DataFrame, n: int = 5) -> DataFrame:
 
 def genre_year_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings count and mean per (genre, UTC year of rating), from per-(movie, year) partial sums."""
-    r = ratings.where(F.col("epoch_s").isNotNull()).withColumn("year", F.year(rating_time("epoch_s")))
+    r = ratings.where(F.col("epoch_s").isNotNull()).withColumn("year", F.year(utc_day("epoch_s")))
     sums = r.groupBy("movie_id", "year").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
     g = movie_genres(movies).join(sums, "movie_id", "inner")
     return g.groupBy("genre", "year").agg(F.sum("_n").alias("n_ratings"),

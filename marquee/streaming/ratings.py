@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.functions.columns import is_valid_rating, rating_time
+from marquee.functions.columns import is_valid_rating, rating_time, utc_day
 from marquee.operators.cleaning import bad_line_reason
 from marquee.operators.quality import WEEK_S
 from marquee.operators.ordering import running_max_before
@@ -135,7 +135,7 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
         late = mark.isNotNull() & (F.col("epoch_s") < mark - F.lit(lateness_s))
         flagged = hw.withColumn("_late", late)
         _write_once(flagged.where(~F.col("_late")).select(
-            "seq", "user_id", "rating", F.to_date(rating_time("epoch_s")).alias("day")),
+            "seq", "user_id", "rating", utc_day("epoch_s").alias("day")),
             f"{out_dir}/accepted", batch_id)
         _write_once(flagged.agg(F.count(F.when(F.col("_late"), F.lit(1))).alias("dropped")),
                     f"{out_dir}/dropped", batch_id)

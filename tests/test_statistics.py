@@ -34,3 +34,14 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
     from tests.conftest import data_root
     odd = os.path.join(data_root(), "odd")
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_years_do_not_depend_on_session_time_zone(spark, sf_small):
+    utc = {r["year"]: r["n_ratings"] for r in S.ratings_per_year(spark, sf_small).collect()}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        far = {r["year"]: r["n_ratings"] for r in S.ratings_per_year(spark, sf_small).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert far == utc

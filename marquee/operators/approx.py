@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.session import materialize
+
 
 def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct users, movies and (user, movie) pairs; exact distinct seq.
@@ -77,11 +79,11 @@ def heavy_hitters(df: DataFrame, key_col: str, share: float = 0.01, error_share:
     the exact count.
     """
     counters = int(np.ceil(1.0 / error_share))
-    summaries = df.select(F.col(key_col).cast("long").alias("key")) \
-        .mapInPandas(_misra_gries(counters), _MG_SCHEMA)
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("est_count"))
-    # At most (counters + 1) rows per input partition reach this window.
-    total = F.sum(F.when(F.col("key").isNull(), F.col("est_count"))).over(Window.partitionBy())
-    hits = merged.withColumn("_total", total).where(F.col("key").isNotNull())
-    threshold = F.col("_total") * F.lit(share - error_share)
-    return hits.where(F.col("est_count") > threshold).select(F.col("key").alias(key_col), "est_count")
+    # At most (counters + 1) rows per input partition: written once, then read for the
+    # row total (one scalar) and for the merge, so the Python pass runs once.
+    summaries = materialize(df.select(F.col(key_col).cast("long").alias("key"))
+                            .mapInPandas(_misra_gries(counters), _MG_SCHEMA), "misra_gries")
+    total = summaries.where(F.col("key").isNull()).agg(F.sum("count")).collect()[0][0] or 0
+    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("est_count"))
+    threshold = float(total) * (share - error_share)
+    return merged.where(F.col("est_count") > F.lit(threshold)).select(F.col("key").alias(key_col), "est_count")

@@ -31,3 +31,11 @@ def test_position_window_is_partitioned(spark, sf_small):
     # The only single-partition exchange carries the per-bucket counts, never rows.
     assert single and all("_bucket_rows" in b and "seq" not in b.split("Input")[1].split("\n")[0] for b in single)
     assert any("hashpartitioning(_range_bucket" in b for b in blocks)
+
+
+def test_no_pairwise_joins_in_neighbour_and_recommendation_jobs(spark, sf_small):
+    from marquee.plans import neighbours
+    for job in (neighbours.knn_search, neighbours.knn_classify, neighbours.similar_users_for_newcomers):
+        p = _plan(job(spark, sf_small))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+        assert "MapInPandas" in p or "PythonMapInArrow" in p or "MapInArrow" in p

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import MAX_STARS, MIN_STARS, is_valid_rating
+from marquee.functions.columns import is_valid_rating
 from marquee.operators.ordering import running_max_before
 
 WEEK_S = 7 * 24 * 3600
@@ -60,5 +60,5 @@ def late_lines(lines: DataFrame, slack_s: int = WEEK_S) -> DataFrame:
                        (F.col("high_water") - F.col("epoch_s")).alias("lag_s"))
 
 
-__all__ = ["MIN_STARS", "MAX_STARS", "WEEK_S", "rating_value_profile", "orphan_ratings",
+__all__ = ["WEEK_S", "rating_value_profile", "orphan_ratings",
            "rating_duplicates_report", "newcomer_ratings_check", "late_lines"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import stats
 from marquee.operators.cleaning import clean_viewers, with_tag_norm
@@ -232,4 +231,4 @@ h AS (SELECT movie_id, rating, count(*) AS n FROM v GROUP BY movie_id, rating)
 SELECT movie_id, rating, n, n / sum(n) OVER (PARTITION BY movie_id) AS share FROM h
 """
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "stats")]
+__all__ = [name for name in dir() if not name.startswith("_") and name != "stats"]

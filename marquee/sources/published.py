@@ -39,10 +39,15 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def new_version_path(table_dir: str) -> str:
+    """Folder for a new version of ``table_dir``; it counts once a writer commits into it."""
+    sep = "" if table_dir.endswith("/") else "/"
+    return f"{table_dir}{sep}v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir``; return the version's path."""
-    sep = "" if table_dir.endswith("/") else "/"
-    path = f"{table_dir}{sep}v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = new_version_path(table_dir)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -10,7 +10,7 @@ from marquee.functions.columns import is_valid_rating, rating_time, utc_day
 from marquee.operators.cleaning import bad_line_reason
 from marquee.operators.quality import WEEK_S
 from marquee.operators.ordering import running_max_before
-from marquee.session import materialize
+from marquee.session import remove_own_folder, scratch_dir
 from marquee.sources.published import _fs, latest_version, publish, read_latest
 
 
@@ -129,7 +129,9 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
         if latest_version(spark, f"{out_dir}/high_water/batch={batch_id}"):
             return
         prior = carried(batch_id)
-        b = materialize(batch.select("seq", "user_id", "rating", "epoch_s"), "daily_batch", spark)
+        copy = scratch_dir(spark, "daily_batch")
+        batch.select("seq", "user_id", "rating", "epoch_s").write.parquet(copy)
+        b = spark.read.parquet(copy)
         hw = running_max_before(b, "seq", "epoch_s", "_hw", write_input=False)
         mark = F.greatest(F.col("_hw"), F.lit(prior).cast("bigint"))
         late = mark.isNotNull() & (F.col("epoch_s") < mark - F.lit(lateness_s))
@@ -144,6 +146,8 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
         # Written last: its presence marks the batch as done.
         _write_once(spark.createDataFrame([(max(marks) if marks else None,)], "high_water bigint"),
                     f"{out_dir}/high_water", batch_id)
+        # The batch copy was made above by this call and is folded into the outputs now.
+        remove_own_folder(spark, copy)
 
     w = (lines.writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/daily_activity"))

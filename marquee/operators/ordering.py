@@ -24,10 +24,18 @@ from marquee.session import materialize
 _BUCKET = "_range_bucket"
 
 
+# Rows per range bucket the numbering aims at; a bucket is sorted inside one task.
+ROWS_PER_BUCKET = 2_000_000
+
+
 def _bucket_count(df: DataFrame) -> int:
+    """Enough buckets to use every shuffle partition, and to keep each bucket near
+    ``ROWS_PER_BUCKET`` rows. Callers pass a written copy, whose count is read from
+    Parquet footers."""
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(8, min(100_000, 4 * max(shuffle, df.rdd.getNumPartitions())))
+    rows = df.count()
+    return max(8, min(100_000, max(shuffle, -(-rows // ROWS_PER_BUCKET))))
 
 
 def with_range_bucket(df: DataFrame, order_col: str, n_buckets: int | None = None) -> DataFrame:

@@ -108,3 +108,19 @@ def test_pipe_and_csv_dimension_readers(spark, tmp_out):
     assert w["title"] == "Toy Story (1995)" and w["flag_1"] == 1 and w["video_release_date"] is None
     new = T.ratings_from_rows(spark, [(0, 260, 4), (0, 1, 3)])
     assert new.count() == 2 and dict(new.dtypes)["rating"] == "double"
+
+
+def test_tsv_numbering_with_many_small_files_in_one_task(spark, tmp_out):
+    d = os.path.join(tmp_out, "small")
+    os.makedirs(d)
+    n = 0
+    # Made-up files of different sizes; Spark packs several into one read task, largest first.
+    for f in range(12):
+        lines = []
+        for _ in range(5 + 37 * (f % 4)):
+            n += 1
+            lines.append(f"{n}\t1\t4.0\t{n}")
+        _write(os.path.join(d, f"part-{f:03d}.tsv"), "\n".join(lines) + "\n")
+    df = T.read_ratings_tsv_ordered(spark, d)
+    assert df.where(F.col("pos") != F.col("user_id")).count() == 0
+    assert df.count() == n

@@ -38,6 +38,17 @@ def clean_zip(zip_code="zip"):
     return F.when(z != F.lit(""), z)
 
 
+# Largest lookup table (genres, occupations) that is broadcast or written into an expression.
+MAX_LOOKUP_ROWS = 10_000
+
+
+def _bounded_lookup(df: DataFrame, what: str) -> DataFrame:
+    n = df.count()
+    if n > MAX_LOOKUP_ROWS:
+        raise ValueError(f"the {what} lookup has {n} rows, more than the {MAX_LOOKUP_ROWS} expected of a dimension")
+    return df
+
+
 def clean_viewers(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
     """Demographics with gender, occupation and zip normalised and a completeness flag.
 
@@ -52,6 +63,7 @@ def clean_viewers(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
         F.lower(F.trim("occupation")).alias("_occ"),
         clean_zip("zip").alias("zip"),
     )
+    names = _bounded_lookup(names, "occupation")
     v = v.join(F.broadcast(names.withColumn("_known", F.lit(True))), "_occ", "left")
     v = v.withColumn("occupation", F.when(F.col("_known"), F.col("_occ")))
     complete = (F.col("age").isNotNull() & F.col("gender").isNotNull()
@@ -81,8 +93,8 @@ def wide_catalogue_genres(movies_wide: DataFrame, genres: DataFrame) -> DataFram
     gathered once and written into the expression as literals; the blank lookup
     line is ignored.
     """
-    names = {r["genre_id"]: r["genre"] for r in
-             genres.where(F.col("genre_id").isNotNull() & (F.trim("genre") != "")).collect()}
+    lookup = _bounded_lookup(genres.where(F.col("genre_id").isNotNull() & (F.trim("genre") != "")), "genre")
+    names = {r["genre_id"]: r["genre"] for r in lookup.collect()}
     flags = [F.when(F.col(f"flag_{i}") == 1, F.lit(names[i])) for i in sorted(names)]
     arr = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
     return movies_wide.select(

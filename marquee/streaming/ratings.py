@@ -11,7 +11,8 @@ from marquee.operators.cleaning import bad_line_reason
 from marquee.operators.quality import WEEK_S
 from marquee.operators.ordering import running_max_before
 from marquee.session import remove_own_folder, scratch_dir
-from marquee.sources.published import _fs, latest_version, publish, read_latest
+from marquee.sources.published import latest_version, publish, read_latest
+from marquee.streaming.batches import committed_batches, write_once
 
 
 def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -81,27 +82,6 @@ def item_stats_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return read_latest(spark, f"{out_dir}/item_stats")
 
 
-def _write_once(df: DataFrame, root: str, batch_id: int) -> None:
-    """Publish ``df`` as the output of ``batch_id`` unless a committed output already exists."""
-    spark = df.sparkSession
-    if latest_version(spark, f"{root}/batch={batch_id}") is None:
-        publish(df, f"{root}/batch={batch_id}")
-
-
-def _read_batches(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the committed output of every batch under ``root``."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        if st.isDirectory() and st.getPath().getName().startswith("batch="):
-            v = latest_version(spark, st.getPath().toString())
-            if v:
-                out.append(v)
-    return sorted(out)
-
-
 def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, lateness_s: int = WEEK_S,
                           available_now: bool = True, max_files_per_trigger: int | None = 1):
     """Daily counts of valid lines, dropping lines more than ``lateness_s`` older than the
@@ -136,15 +116,15 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
         mark = F.greatest(F.col("_hw"), F.lit(prior).cast("bigint"))
         late = mark.isNotNull() & (F.col("epoch_s") < mark - F.lit(lateness_s))
         flagged = hw.withColumn("_late", late)
-        _write_once(flagged.where(~F.col("_late")).select(
+        write_once(flagged.where(~F.col("_late")).select(
             "seq", "user_id", "rating", utc_day("epoch_s").alias("day")),
             f"{out_dir}/accepted", batch_id)
-        _write_once(flagged.agg(F.count(F.when(F.col("_late"), F.lit(1))).alias("dropped")),
+        write_once(flagged.agg(F.count(F.when(F.col("_late"), F.lit(1))).alias("dropped")),
                     f"{out_dir}/dropped", batch_id)
         top = b.agg(F.max("epoch_s").alias("m")).collect()[0]["m"]
         marks = [x for x in (prior, top) if x is not None]
         # Written last: its presence marks the batch as done.
-        _write_once(spark.createDataFrame([(max(marks) if marks else None,)], "high_water bigint"),
+        write_once(spark.createDataFrame([(max(marks) if marks else None,)], "high_water bigint"),
                     f"{out_dir}/high_water", batch_id)
         # The batch copy was made above by this call and is folded into the outputs now.
         remove_own_folder(spark, copy)
@@ -155,7 +135,7 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
 
 
 def daily_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    paths = _read_batches(spark, f"{out_dir}/accepted")
+    paths = committed_batches(spark, f"{out_dir}/accepted")
     if not paths:
         return spark.createDataFrame([], "day date, n_ratings bigint, n_users bigint, avg_rating double")
     acc = spark.read.parquet(*paths)
@@ -164,7 +144,7 @@ def daily_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def dropped_count(spark: SparkSession, out_dir: str) -> int:
-    paths = _read_batches(spark, f"{out_dir}/dropped")
+    paths = committed_batches(spark, f"{out_dir}/dropped")
     if not paths:
         return 0
     return spark.read.parquet(*paths).agg(F.sum("dropped")).collect()[0][0] or 0

@@ -39,3 +39,20 @@ def test_no_pairwise_joins_in_neighbour_and_recommendation_jobs(spark, sf_small)
         p = _plan(job(spark, sf_small))
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
         assert "MapInPandas" in p or "PythonMapInArrow" in p or "MapInArrow" in p
+
+
+def test_recommendation_plans_have_no_pairwise_joins(spark, sf_small):
+    from marquee.plans import biased_mf, factor_models
+    for df in (factor_models.als_recommend_all_users(spark, sf_small),
+               factor_models.similar_movies_by_factors(spark, sf_small)):
+        p = _plan(df)
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    from marquee.operators import biased_mf as M
+    from marquee.plans.common import load, usable_ratings
+    train = usable_ratings(spark, sf_small)
+    params = M.init_params(train, train)
+    recs = biased_mf.recommend_from_params(params, train.select("user_id").distinct(),
+                                           load(spark, sf_small, "ratings").select("user_id", "movie_id"),
+                                           load(spark, sf_small, "movies"), 10)
+    p = _plan(recs)
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p

@@ -12,6 +12,7 @@ import zlib
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from marquee.session import materialize
 
 GROUP = 20_000  # pieces packed together
+DEPTH = 50  # lengths up to which all sets around a document are tried
 TOKENIZED = 1 << 18  # characters tokenized at a time
 # The published split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -125,31 +127,42 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return full
 
 
-def _fillings(left: _Lengths, room: int, width: int) -> list[tuple[int, list[int]]]:
-    """Undominated ways to fill ``room``, least waste first. A way is dominated when one single
-    length, or a way found before, wastes no more."""
-    ways, first, least = [], left.largest(room), room + 1
-    for _ in range(width):
-        if not first:
-            break
-        way, free, x = [], room, first
-        while x:
-            way.append(x)
-            left.take(x)
-            free -= x
-            x = left.largest(min(free, x))
-        for x in way:
+def _sets(left: _Lengths, room: int, most: int, way: list[int]) -> Iterator[tuple[int, list[int], bool]]:
+    """Sets of lengths that fit in ``room``, larger lengths first, each with the room it leaves and
+    whether it is dominated: another length still fits, or a longer one in place of one of its own."""
+    x, more = left.largest(min(room, most)), []
+    while x and len(way) >= DEPTH:  # many small lengths: only the longest-first set of the rest
+        left.take(x)
+        more.append(x)
+        room -= x
+        x = left.largest(min(room, x))
+    if more:
+        for y in more:
+            left.add(y)
+        yield room, way + more, False
+        return
+    if not x:
+        yield room, list(way), bool(left.largest(room)) or any(left.largest(y + room) > y for y in way)
+    while x:
+        left.take(x)
+        way.append(x)
+        try:
+            yield from _sets(left, room - x, x, way)
+        finally:  # also when the caller stops early
+            way.pop()
             left.add(x)
-        if free < least:
-            ways.append((free, way))
-            least = free
-        if not free:
-            break
-        first = left.largest(first - 1)
-    return ways[::-1] or [(room, [])]
+        x = left.largest(x - 1)
+
+
+def _fillings(left: _Lengths, room: int, width: int) -> list[tuple[int, list[int]]]:
+    """The undominated ways among the first ``width`` to fill ``room``, least waste first."""
+    sets = _sets(left, room, room, [])
+    found = [(free, way) for free, way, dominated in islice(sets, width) if not dominated]
+    sets.close()
+    return sorted(found, key=lambda w: w[0])
 
 
-def complete_bins(lengths: list[int], size: int, width: int = 24, steps: int = 20) -> list[list[int]]:
+def complete_bins(lengths: list[int], size: int, width: int = 64, steps: int = 5) -> list[list[int]]:
     """Lengths grouped into as few sums of at most ``size`` as found.
 
     Depth-first search by bin completion: each step fills the sequence around the largest length

@@ -5,41 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most users whose ids are written into one expansion step.
-USERS_PER_STEP = 10_000
-
-
-def bounded_ids(df: DataFrame, col: str, limit: int) -> list:
-    """The distinct values of ``col``, after checking there are at most ``limit`` of them."""
-    d = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n = d.count()
-    if n > limit:
-        raise ValueError(f"{n} distinct {col} values exceed the limit of {limit}")
-    return sorted(r[0] for r in d.collect())
-
-
-def unrated_candidates(rated: DataFrame, movies: DataFrame, max_users: int = 1_000_000) -> DataFrame:
+def unrated_candidates(rated: DataFrame, movies: DataFrame) -> DataFrame:
     """Every (user of ``rated``, catalogued movie) pair the user has no row for.
 
-    Meant for a bounded set of users (new users, a campaign list): their ids are
-    checked against ``max_users`` and expanded next to each catalogue row in steps
-    of ``USERS_PER_STEP``, so every task produces its share of output rows without a
-    shuffle of the catalogue. Ratings of uncatalogued movies remove nothing.
+    The pairs are the output, so users and catalogue are combined in full, in as many tasks as
+    the two sides have partitions. Ratings of uncatalogued movies remove nothing.
     """
-    ids = bounded_ids(rated, "user_id", max_users)
-    catalogue = movies.select("movie_id").distinct()
+    users = rated.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     seen = rated.select("user_id", "movie_id").distinct()
-    parts = []
-    for i in range(0, len(ids), USERS_PER_STEP):
-        chunk = ids[i:i + USERS_PER_STEP]
-        arr = F.array(*[F.lit(u).cast("bigint") for u in chunk])
-        parts.append(catalogue.select(F.explode(arr).alias("user_id"), "movie_id"))
-    if not parts:
-        return catalogue.select(F.lit(None).cast("bigint").alias("user_id"), "movie_id").where(F.lit(False))
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    return pairs.join(seen, ["user_id", "movie_id"], "left_anti")
+    return movies.select("movie_id").distinct().crossJoin(users).select("user_id", "movie_id").join(
+        seen, ["user_id", "movie_id"], "left_anti")
 
 
 def candidate_counts(rated: DataFrame, movies: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -29,24 +29,18 @@ def bad_line_reason(rating="rating", epoch_s="epoch_s"):
 
 
 def clean_gender(gender="gender"):
-    g = F.upper(F.trim(F.col(gender)))
+    g = F.upper(trimmed(F.col(gender)))
     return F.when(g.isin("M", "F"), g)
 
 
-def clean_zip(zip_code="zip"):
-    z = F.trim(F.col(zip_code))
-    return F.when(z != F.lit(""), z)
-
+def trimmed(text) -> Column:
+    """A text column without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
-# Largest lookup table (genres, occupations) that is broadcast or written into an expression.
-MAX_LOOKUP_ROWS = 10_000
 
-
-def _bounded_lookup(df: DataFrame, what: str) -> DataFrame:
-    n = df.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"the {what} lookup has {n} rows, more than the {MAX_LOOKUP_ROWS} expected of a dimension")
-    return df
+def clean_zip(zip_code="zip"):
+    z = trimmed(F.col(zip_code))
+    return F.when(z != F.lit(""), z)
 
 
 def clean_viewers(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -55,16 +49,15 @@ def clean_viewers(viewers: DataFrame, occupations: DataFrame) -> DataFrame:
     The occupation lookup is a fixed dimension of a few dozen names; it is
     joined by name after trimming and lower-casing both sides.
     """
-    names = (occupations.select(F.lower(F.trim("occupation")).alias("_occ"))
+    names = (occupations.select(F.lower(trimmed("occupation")).alias("_occ"))
              .where(F.col("_occ") != "").distinct())
     v = viewers.select(
         "user_id", "age",
         clean_gender("gender").alias("gender"),
-        F.lower(F.trim("occupation")).alias("_occ"),
+        F.lower(trimmed("occupation")).alias("_occ"),
         clean_zip("zip").alias("zip"),
     )
-    names = _bounded_lookup(names, "occupation")
-    v = v.join(F.broadcast(names.withColumn("_known", F.lit(True))), "_occ", "left")
+    v = v.join(names.withColumn("_known", F.lit(True)), "_occ", "left")
     v = v.withColumn("occupation", F.when(F.col("_known"), F.col("_occ")))
     complete = (F.col("age").isNotNull() & F.col("gender").isNotNull()
                 & F.col("occupation").isNotNull() & F.col("zip").isNotNull())
@@ -75,7 +68,7 @@ def parse_catalogue(movies: DataFrame) -> DataFrame:
     """Trimmed title, release year from a final '(YYYY)', and the genre list in stored order."""
     return movies.select(
         "movie_id",
-        F.trim("title").alias("title"),
+        trimmed("title").alias("title"),
         C.title_year("title").alias("year"),
         C.split_genres("genres").alias("genres"),
     )
@@ -93,7 +86,7 @@ def wide_catalogue_genres(movies_wide: DataFrame, genres: DataFrame) -> DataFram
     gathered once and written into the expression as literals; the blank lookup
     line is ignored.
     """
-    lookup = _bounded_lookup(genres.where(F.col("genre_id").isNotNull() & (F.trim("genre") != "")), "genre")
+    lookup = genres.where(F.col("genre_id").between(0, 18) & (F.trim("genre") != ""))
     names = {r["genre_id"]: r["genre"] for r in lookup.collect()}
     flags = [F.when(F.col(f"flag_{i}") == 1, F.lit(names[i])) for i in sorted(names)]
     arr = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")

@@ -20,8 +20,9 @@ def rating_value_profile(lines: DataFrame) -> DataFrame:
 
 
 def orphan_ratings(lines: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rated movie ids missing from the catalogue, with their line and distinct rater counts."""
-    o = lines.join(movies.select("movie_id"), "movie_id", "left_anti")
+    """Rated movie ids missing from the catalogue, with their line and distinct rater counts; lines
+    ingested twice count once."""
+    o = lines.join(movies.select("movie_id"), "movie_id", "left_anti").distinct()
     return o.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lines"),
                                      F.count_distinct("user_id").alias("n_users"))
 

@@ -23,7 +23,7 @@ FROM l GROUP BY rating
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated movie ids missing from the catalogue, with line and rater counts."""
-    return Q.orphan_ratings(rating_lines(spark, data_dir), load(spark, data_dir, "movies"))
+    return Q.orphan_ratings(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
 
 
 ORPHAN_RATINGS_SQL = f"""

@@ -198,7 +198,7 @@ SELECT movie_id, CAST(rank AS INTEGER) AS rank, tag_norm, n_users FROM r WHERE r
 
 def distinct_users_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct rater, in order of first appearance in the export."""
-    return first_appearance(rating_lines(spark, data_dir).select("user_id", "seq"))
+    return first_appearance(load(spark, data_dir, "ratings").select("user_id", "seq"))
 
 
 DISTINCT_USERS_IN_ORDER_SQL = """

@@ -27,7 +27,7 @@ PROBES, BITS = 6, 10  # hash functions, and bits per stored key
 END = np.uint64(0x5EEDED)  # the token after a text's last word
 _PAIR = np.uint64(0xA24BAED4963EE407)
 DISCOUNT = 0.75  # taken off each pair's count, for pairs not seen
-HELD = 2_000_000  # distinct keys a task counts before it hands them on
+HELD = 1_000_000  # distinct keys a task counts before it hands them on
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

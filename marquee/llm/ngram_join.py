@@ -7,11 +7,15 @@ M x M'. Only entries that can reach the similarity matter, and sizes bound which
 2. Two sets x, y with ``|x & y| >= t * |x | y|`` share at least ``t * |x|`` n-grams, so a row is
    dropped when too few of its columns hold a second row. This is tested first on the columns
    with the smallest hashes (a fixed share of each row), then on whole rows.
-3. For each remaining column, overlaps are taken between its rows and one of them, the pivot.
-   Rows that link to the pivot are in one component and need no product with each other, so a
-   large group of near copies costs one product a row, not one a pair.
+3. Of each remaining row only the rarest columns are used, as many as alike rows must meet in, so
+   a passage that many documents quote pairs them only if it makes up most of their text.
+   For each column, overlaps are taken between its rows and one of them, the pivot: the row with
+   the smallest share of columns of its own, as an original has among its edits. Rows that link to
+   the pivot are in one component and need no product with each other, so a large group of near
+   copies costs one product a row, not one a pair.
 4. Only rows of a column that are still in different components are paired, and only where
-   their distances to the pivot differ by at most ``1 - t`` (Jaccard distance is a metric).
+   their distances to the pivot differ by at most ``1 - t`` (Jaccard distance is a metric) and
+   the numbers of columns that each shares with any row allow the similarity.
 
 No link between different components is lost, and no column is capped.
 """
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -116,22 +120,32 @@ def _overlaps(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
                        (F.col("common") * 100 >= union * percent).alias("linked"))
 
 
-def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+def _sizes_allow(x: str, y: str, percent: int) -> Column:
+    """Whether two rows can be alike: their overlap is at most the smaller number of columns that
+    either shares with any row, and their union is the sum of their sizes less the overlap."""
+    most = F.least(F.col(f"{x}shared"), F.col(f"{y}shared"))
+    return most * 100 >= (F.col(f"{x}n") + F.col(f"{y}n") - most) * percent
 
 
 def _links(rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two rows of the matrix that are alike."""
     slack = (100 - percent) / 100 + 1e-9
-    n = F.size("grams").cast("long")
-    first = F.slice("grams", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    columns = rows.select("row", n.alias("n"), F.explode(first).alias("gram"))
-    pivots = columns.groupBy("gram").agg(F.min(F.struct("row", "n")).alias("p"), F.count("*").alias("rows"))
-    pivots = pivots.where("rows > 1").select("gram", F.col("p.row").alias("pivot"), F.col("p.n").alias("pivot_n"))
+    cells = rows.select("row", F.size("grams").cast("long").alias("n"), F.explode("grams").alias("gram"))
+    common = cells.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
+    row = Window.partitionBy("row")
+    columns = cells.join(common, "gram").select(
+        "row", "n", "gram", F.count("*").over(row).alias("shared"),
+        F.row_number().over(row.orderBy("rows", "gram")).alias("place"))
+    # Alike rows share one of their n - ceil(t * n) + 1 rarest columns; a row's own columns come first.
+    columns = columns.where(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1).drop("place")
+    central = F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("own"), "row", "n", "shared"))
+    pivots = columns.groupBy("gram").agg(central.alias("p"), F.count("*").alias("rows"))
+    pivots = pivots.where("rows > 1").select("gram", F.col("p.row").alias("pivot"), F.col("p.n").alias("pivot_n"),
+                                             F.col("p.shared").alias("pivot_shared"))
     columns = materialize(columns.join(pivots, "gram"), "columns")
 
     near = columns.where(F.col("row") != F.col("pivot")).where(
-        _sizes_allow(F.col("n"), F.col("pivot_n"), percent))
+        _sizes_allow("", "pivot_", percent))
     near = materialize(_overlaps(near.select(F.col("row").alias("a"), F.col("pivot").alias("b")).distinct(),
                                  rows, percent), "overlaps")
     links = near.where("linked").select("a", "b")
@@ -141,7 +155,7 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     pivot_group = groups.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
     placed = (columns.join(group, "row", "left").join(pivot_group, "pivot", "left")
               .join(near.select(F.col("a").alias("row"), F.col("b").alias("pivot"), "distance"), ["row", "pivot"], "left")
-              .select("gram", "row", "n", F.coalesce("component", "row").alias("component"),
+              .select("gram", "row", "n", "shared", F.coalesce("component", "row").alias("component"),
                       (F.coalesce("component", "row") == F.coalesce("pivot_component", "pivot")).alias("home"),
                       F.when(F.col("row") == F.col("pivot"), 0.0).otherwise(F.coalesce(
                           "distance", 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n"))).alias("low"),
@@ -153,7 +167,7 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.row") < F.col("y.row"))
                   & (F.col("x.component") != F.col("y.component"))
-                  & _sizes_allow(F.col("x.n"), F.col("y.n"), percent)
+                  & _sizes_allow("x.", "y.", percent)
                   & (F.col("x.low") - F.col("y.high") <= slack) & (F.col("y.low") - F.col("x.high") <= slack))
     rest = rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
     return links.union(_overlaps(rest, rows, percent).where("linked").select("a", "b"))

@@ -15,7 +15,8 @@ M x M'. Only entries that can reach the similarity matter, and sizes bound which
    copies costs one product a row, not one a pair.
 4. Only rows of a column that are still in different components are paired, and only where
    their distances to the pivot differ by at most ``1 - t`` (Jaccard distance is a metric) and
-   the numbers of columns that each shares with any row allow the similarity.
+   the similarity is possible if this column is the first they have in common: then they can
+   share no more than the columns that follow it in either row.
 
 No link between different components is lost, and no column is capped.
 """
@@ -120,10 +121,10 @@ def _overlaps(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
                        (F.col("common") * 100 >= union * percent).alias("linked"))
 
 
-def _sizes_allow(x: str, y: str, percent: int) -> Column:
-    """Whether two rows can be alike: their overlap is at most the smaller number of columns that
-    either shares with any row, and their union is the sum of their sizes less the overlap."""
-    most = F.least(F.col(f"{x}shared"), F.col(f"{y}shared"))
+def _sizes_allow(x: str, y: str, percent: int, most: str = "shared") -> Column:
+    """Whether two rows can be alike: their overlap is at most the smaller of their columns ``most``,
+    and their union is the sum of their sizes less the overlap."""
+    most = F.least(F.col(f"{x}{most}"), F.col(f"{y}{most}"))
     return most * 100 >= (F.col(f"{x}n") + F.col(f"{y}n") - most) * percent
 
 
@@ -137,7 +138,8 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
         "row", "n", "gram", F.count("*").over(row).alias("shared"),
         F.row_number().over(row.orderBy("rows", "gram")).alias("place"))
     # Alike rows share one of their n - ceil(t * n) + 1 rarest columns; a row's own columns come first.
-    columns = columns.where(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1).drop("place")
+    columns = columns.where(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1)
+    columns = columns.withColumn("rest", F.col("shared") - F.col("place") + 1).drop("place")
     central = F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("own"), "row", "n", "shared"))
     pivots = columns.groupBy("gram").agg(central.alias("p"), F.count("*").alias("rows"))
     pivots = pivots.where("rows > 1").select("gram", F.col("p.row").alias("pivot"), F.col("p.n").alias("pivot_n"),
@@ -155,7 +157,7 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     pivot_group = groups.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
     placed = (columns.join(group, "row", "left").join(pivot_group, "pivot", "left")
               .join(near.select(F.col("a").alias("row"), F.col("b").alias("pivot"), "distance"), ["row", "pivot"], "left")
-              .select("gram", "row", "n", "shared", F.coalesce("component", "row").alias("component"),
+              .select("gram", "row", "n", "shared", "rest", F.coalesce("component", "row").alias("component"),
                       (F.coalesce("component", "row") == F.coalesce("pivot_component", "pivot")).alias("home"),
                       F.when(F.col("row") == F.col("pivot"), 0.0).otherwise(F.coalesce(
                           "distance", 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n"))).alias("low"),
@@ -167,7 +169,7 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.row") < F.col("y.row"))
                   & (F.col("x.component") != F.col("y.component"))
-                  & _sizes_allow("x.", "y.", percent)
+                  & _sizes_allow("x.", "y.", percent, "rest")
                   & (F.col("x.low") - F.col("y.high") <= slack) & (F.col("y.low") - F.col("x.high") <= slack))
     rest = rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
     return links.union(_overlaps(rest, rows, percent).where("linked").select("a", "b"))

@@ -2,32 +2,32 @@
 
 The filter holds quantised counts (Talbot and Osborne, 2007): a count of level q is stored as the
 q keys (n-gram, 1) to (n-gram, q), and read back by probing level after level until one is missing.
-It is broadcast. Its size is bounded whatever the corpus: only n-grams with at least one in
-``CAPACITY`` of all tokens are stored, and there are at most ``CAPACITY`` of these per order.
-Rarer words share the probability that is left; exact counts for the add-one baseline come from a
-shuffle by word.
+Every word pair of the training texts is stored. The filter is cut by key hash into as many blocks
+of bounded size as the texts need. Texts are tokenized once, in chunks: a chunk sends its distinct
+words and pairs to their blocks, and each block sends back their counts over all chunks. So the
+work grows with the texts, and no task or broadcast holds the whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import mix, parts, word_hashes
 from marquee.session import materialize
 
-CAPACITY = 1 << 20
 STEP = 1.25  # ratio of neighbouring count levels
 PROBES, BITS = 6, 10  # hash functions, and bits per stored key
 END = np.uint64(0x5EEDED)  # the token after a text's last word
 _PAIR = np.uint64(0xA24BAED4963EE407)
-DISCOUNT = 0.75  # taken off each pair's count, for pairs not seen
-HELD = 1_000_000  # distinct keys a task counts before it hands them on
+PRIOR = 100.0  # weight of single-word probabilities, in occurrences of the word before
+CHUNK = 1 << 21  # tokens that a task looks up together, or one text
+BLOCK = 1 << 23  # bytes of text for each block of the filter
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,20 +37,22 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _PAIR + second, 3)
+    """Even hashes, so that the lowest bit is free for a mark."""
+    return mix(first * _PAIR + second, 3) & ~np.uint64(1)
 
 
 class CountFilter:
-    """Quantised counts of 64-bit keys in one bit array, without the keys."""
+    """Quantised counts (1 or more) of 64-bit keys in one bit array, without the keys."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.unit = float(counts.min()) if len(counts) else 1.0
-        levels = 1 + np.floor(np.log(counts / self.unit) / np.log(STEP) + 1e-9).astype(np.int64)
+        levels = 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
         self.top = int(levels.max(initial=0))
         self.size = max(64, int(levels.sum()) * BITS)
         self.bits = np.zeros(self.size // 8 + 1, np.uint8)
         for level in range(1, self.top + 1):
-            for place in self._places(keys[levels >= level], level):
+            keep = levels >= level
+            keys, levels = keys[keep], levels[keep]
+            for place in self._places(keys, level):
                 np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
 
     def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -59,9 +61,9 @@ class CountFilter:
         for i in range(PROBES):
             yield (a + np.uint64(i) * b) % np.uint64(self.size)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's count level; 0 for a key that is not stored."""
-        levels, live = np.zeros(len(keys)), np.arange(len(keys))
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's count level; 0 for a key that is not stored."""
+        levels, live = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, self.top + 1):
             found = np.ones(len(live), bool)
             for place in self._places(keys[live], level):
@@ -70,78 +72,15 @@ class CountFilter:
             if not len(live):
                 break
             levels[live] = level
-        return np.where(levels > 0, self.unit * STEP**(levels - 0.5), 0.0)
-
-
-@dataclass
-class LanguageModel:
-    """A bigram model with back-off to single words, read from count filters."""
-
-    words: CountFilter
-    pairs: CountFilter
-    backoff: CountFilter
-    total: float
-    rare: float  # probability of a word that is not stored
-
-    def log10(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        distinct, place = np.unique(np.append(ids, END), return_inverse=True)
-        count, weight = self.words.counts(distinct), self.backoff.counts(distinct)
-        before = _before(place[:-1], at, place[-1])
-        place = place[:-1]
-        single = np.where(count > 0, count / self.total, self.rare)
-        both = np.flatnonzero((count[place] > 0) & (count[before] > 0))
-        seen = np.zeros(len(ids))
-        seen[both] = self.pairs.counts(pair_keys(distinct[before[both]], distinct[place[both]]))
-        after = np.where(weight > 0, weight, 1.0)[before] * single[place]
-        return np.log10(np.minimum(np.where(seen > 0, seen / np.maximum(count[before], 1), after), 1.0))
-
-
-def build_model(words: np.ndarray, counts: np.ndarray, first: np.ndarray, second: np.ndarray, pairs: np.ndarray,
-                total: int, distinct: int) -> LanguageModel:
-    """A model from the stored words and word pairs (positions in ``words``) and their counts."""
-    mass = total + distinct + 1
-    left = distinct - len(words)
-    rare = (total - counts.sum() + left + 1) / mass / (left + 1)
-    pairs = pairs - DISCOUNT
-    seen = np.bincount(first, pairs / counts[first], len(words))
-    expected = np.bincount(first, counts[second] / mass, len(words))
-    weight = np.clip((1 - seen) / np.maximum(1 - expected, 1e-3), 1e-3, 2)
-    has = np.bincount(first, minlength=len(words)) > 0
-    return LanguageModel(CountFilter(words, counts), CountFilter(pair_keys(words[first], words[second]), pairs),
-                         CountFilter(words[has], weight[has]), float(mass), float(rare))
-
-
-def _tally(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows of the key columns and the sums of their weights."""
-    if not len(weights):
-        return columns, weights
-    order = np.lexsort(columns[::-1])
-    columns = [c[order] for c in columns]
-    start = np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])))
-    return [c[start] for c in columns], np.add.reduceat(weights[order], start)
-
-
-def _counted(keys_of, names: list[str], least: float):
-    """Count keys in each task; keys rarer than ``least`` of a task's tokens are left out."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, weights, seen = [np.zeros(0, np.uint64) for _ in names], np.zeros(0, np.int64), 0
-
-        def rows() -> pa.RecordBatch:
-            keep = weights >= least * seen
-            return pa.RecordBatch.from_arrays([*(pa.array(c[keep].view(np.int64)) for c in held),
-                                               pa.array(weights[keep])], [*names, "n"])
-        for b in parts(batches, 0):
-            ids, at = tokens(b.column(0))
-            new = keys_of(ids, at)
-            new, n = _tally(new, np.ones(len(new[0]), np.int64))
-            held, weights = _tally([np.append(x, y) for x, y in zip(held, new)], np.append(weights, n))
-            seen += len(ids)
-            if len(weights) > HELD:
-                yield rows()
-                held, weights, seen = [np.zeros(0, np.uint64) for _ in names], np.zeros(0, np.int64), 0
-        yield rows()
-    return run
+        return levels
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return level_counts(self.levels(keys))
+
+
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of each count level; 0 for level 0."""
+    return np.where(levels > 0, STEP**(levels - 0.5), 0.0)
 
 
 def _before(ids: np.ndarray, at: np.ndarray, start=END) -> np.ndarray:
@@ -151,36 +90,120 @@ def _before(ids: np.ndarray, at: np.ndarray, start=END) -> np.ndarray:
     return out
 
 
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Positions of keys in a sorted array, -1 where missing."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
+def _cuts(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """Where each block's part of the sorted keys starts, and the end."""
+    bounds = [(b << 64) // blocks for b in range(1, blocks)]
+    return np.concatenate([[0], np.searchsorted(keys, np.array(bounds, np.uint64)), [len(keys)]])
+
+
+def _pack(ids: np.ndarray) -> bytes:
+    """Small numbers as compressed byte planes."""
+    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+
+
+_ASKED = "block long, chunk long, words binary, word_n binary, pairs binary, pair_n binary, texts binary, ids binary, ranks binary"
+_ANSWERED = "chunk long, block long, words binary, word_n binary, levels binary, texts binary, ids binary, ranks binary, " \
+    "total long, distinct long"
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [x.split() for x in schema.split(", ")]
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.table({name: pa.array(c, pa.int64() if kind == "long" else pa.binary())
+                     for (name, kind), c in zip(fields, columns)})
+
+
+def _asked(blocks: int):
+    """Per chunk of texts and block: the distinct words and pairs with their counts in training
+    texts. One block of each chunk also carries its texts' ids and tokens."""
+    def chunk(number: int, held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.Table:
+        texts = pa.Table.from_batches([b for b, _, _ in held]).combine_chunks()
+        ids, sizes = np.concatenate([x for _, x, _ in held]), np.concatenate([np.diff(at) for _, _, at in held])
+        texts = texts.append_column("n_tokens", pa.array(sizes))
+        train = np.repeat(~texts["held_out"].to_numpy(), sizes)
+        pairs = pair_keys(_before(ids, np.append(0, np.cumsum(sizes))), ids) | train
+        pairs.sort()
+        start = np.flatnonzero(np.append(True, pairs[1:] >> np.uint64(1) != pairs[:-1] >> np.uint64(1)))
+        pair_n = np.add.reduceat(pairs & np.uint64(1), start).astype(np.uint32)
+        pairs = pairs[start] & ~np.uint64(1)
+        words, place = np.unique(ids, return_inverse=True)
+        word_n = np.bincount(place[train], minlength=len(words)).astype(np.uint32)
+        order = np.argsort(-np.bincount(place), kind="stable")
+        rank = np.empty(len(words), np.uint32)
+        rank[order] = np.arange(len(words))
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, texts.schema) as out:
+            out.write_table(texts)
+        own, w, p = number % blocks, _cuts(words, blocks), _cuts(pairs, blocks)
+        short = (pairs >> np.uint64(1)).astype(np.uint32)  # tells pairs of one block apart
+        return _table([(b, number, words[w[b]:w[b + 1]].tobytes(), word_n[w[b]:w[b + 1]].tobytes(),
+                        short[p[b]:p[b + 1]].tobytes(), _pack(pair_n[p[b]:p[b + 1]]),
+                        *((sink.getvalue().to_pybytes(), _pack(rank[place]), rank.tobytes()) if b == own else (None,) * 3))
+                       for b in range(blocks) if b == own or w[b] < w[b + 1] or p[b] < p[b + 1]], _ASKED)
 
-
-def _scored(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, counts = shared.value
+        number, held, seen = TaskContext.get().partitionId() << 32, [], 0
         for b in parts(batches, 2):
             ids, at = tokens(b.column(2))
-            place = _find(words, ids)
-            logs = np.append(np.log10(counts + 1.0), 0.0)[place]
-            sums = [np.add.reduceat(x, at[:-1]) for x in (logs, (place >= 0).astype(np.int64), model.log10(ids, at))]
-            rare = np.flatnonzero(place < 0)
-            row = np.searchsorted(at, rare, "right") - 1
-            (row, key), n = _tally([row, ids[rare]], np.ones(len(rare), np.int64))
-            cuts = pa.array(np.searchsorted(row, np.arange(len(at))), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(np.diff(at)), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(cuts, pa.array(key.view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(n))],
-                ["doc_id", "held_out", "n_tokens", "logs", "known", "score", "rare", "rare_n"])
+            held.append((b.select([0, 1]), ids, at))
+            seen += len(ids)
+            if seen >= CHUNK:
+                yield from chunk(number, held).to_batches()
+                number, held, seen = number + 1, [], 0
+        if held:
+            yield from chunk(number, held).to_batches()
     return run
 
 
-def _numpy(df: DataFrame) -> list[np.ndarray]:
-    table = df.toArrow()
-    return [c.to_numpy() for c in table.columns]
+def _answered(table: pa.Table) -> pa.Table:
+    """One block: its exact word counts and its part of the filter, read for every chunk."""
+    rows = table.to_pylist()
+    words = [np.frombuffer(r["words"], np.uint64) for r in rows]
+    pairs = [np.frombuffer(r["pairs"], np.uint32) for r in rows]
+    distinct, place = np.unique(np.concatenate(words), return_inverse=True)
+    n = np.bincount(place, np.concatenate([np.frombuffer(r["word_n"], np.uint32) for r in rows]),
+                    len(distinct)).astype(np.int64)
+    word_n = np.split(n[place], np.cumsum([len(x) for x in words])[:-1])
+    keys, place = np.unique(np.concatenate(pairs), return_inverse=True)
+    pair_n = np.bincount(place, np.concatenate([_unpack(r["pair_n"], len(x)) for r, x in zip(rows, pairs)]), len(keys))
+    keys = keys.astype(np.uint64)
+    levels = CountFilter(keys[pair_n > 0], pair_n[pair_n > 0]).levels(keys)
+    levels = np.split(levels[place], np.cumsum([len(x) for x in pairs])[:-1])
+    return _table([(r["chunk"], r["block"], r["words"], c.tobytes(), q.tobytes(), r["texts"], r["ids"], r["ranks"],
+                    0 if i else int(n.sum()), 0 if i else int((n > 0).sum()))
+                   for i, (r, c, q) in enumerate(zip(rows, word_n, levels))], _ANSWERED)
+
+
+def _scored(total: int, distinct: int):
+    """Scores of one chunk's texts, from the answers of all blocks."""
+    mass = total + distinct + 1
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["block"])
+        words, count, levels = (np.frombuffer(b"".join(r[c] for r in rows), kind) for c, kind in (
+            ("words", np.uint64), ("word_n", np.int64), ("levels", np.uint8)))
+        own = next(r for r in rows if r["texts"] is not None)
+        texts = pa.ipc.open_stream(own["texts"]).read_all()
+        sizes = texts["n_tokens"].to_numpy()
+        at = np.append(0, np.cumsum(sizes))
+        place = np.argsort(np.frombuffer(own["ranks"], np.uint32))[_unpack(own["ids"], at[-1])]
+        ids = words[place]
+        before = _before(ids, at)
+        pair = level_counts(levels)[np.unique(pair_keys(before, ids), return_inverse=True)[1]]
+        single = (count[place] + 1) / mass
+        first = _before(count[place], at, count[np.searchsorted(words, END)])
+        score = np.log10(np.minimum((pair + PRIOR * single) / (first + PRIOR), 1.0))
+        known, base, score = (np.add.reduceat(x, at[:-1]) for x in (
+            (count[place] > 0).astype(np.int64), np.log10(single), score))
+        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": sizes, "n_known": known,
+                         "train_tokens": np.full(len(sizes), total), "base_score": base, "score": score})
+    return run
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,43 +211,17 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
 
     The model learns from the rows where the SQL condition ``held_out`` is false. Tokens are the
     words (see ``words``) and one end per text. ``base_score`` is the log10 probability under exact
-    add-one word frequencies, ``score`` that under the filter's bigram model; ``n_known`` counts
-    tokens seen in training. A null text has only its end. A null condition counts as held out.
-    Repeated rows are repeated in the result. Without training texts every token is unknown.
+    add-one word frequencies, ``score`` that under a bigram model: the filter's pair counts,
+    smoothed with those frequencies by a Dirichlet prior. ``n_known`` counts tokens seen in
+    training. A null text has only its end. A null condition counts as held out. Repeated rows are
+    repeated in the result. Without training texts every token is unknown.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(True)).alias("held_out"),
                        F.col(text_col).alias("text"))
-    train = docs.where("not held_out").select("text")
-    counts = materialize(train.mapInArrow(_counted(lambda ids, at: [ids], ["word"], 0), "word long, n long").groupBy(
-        "word").agg(F.sum("n").alias("n")), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = F.col("n") * CAPACITY >= total
-    words, n = _numpy(counts.where(often))
-    order = np.argsort(words.view(np.uint64))
-    words, n = words.view(np.uint64)[order], n[order]
-    sc = docs.sparkSession.sparkContext
-    known = sc.broadcast(words)
-
-    def stored_pairs(ids: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-        place = _find(known.value, ids)
-        before = _before(place, at, _find(known.value, np.array([END]))[0])
-        keep = (place >= 0) & (before >= 0)
-        return [before[keep].astype(np.uint64), place[keep].astype(np.uint64)]
-
-    pairs = train.mapInArrow(_counted(stored_pairs, ["first", "second"], 1 / (8 * CAPACITY)),
-                             "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    model = build_model(words, n, *_numpy(pairs.where(often)), total, distinct)
-    shared = sc.broadcast((model, words, n))
-    rows = docs.select("doc_id", "held_out", "text").mapInArrow(
-        _scored(shared), "doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, n_tokens long, "
-        "logs double, known long, score double, rare array<long>, rare_n array<long>")
-    rows = materialize(rows, "scored").withColumn("row", F.monotonically_increasing_id())
-    rare = rows.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("r")).select(
-        "row", F.col("r.rare").alias("word"), F.col("r.rare_n").alias("times"))
-    rare = rare.join(counts.where(~often), "word").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known"))
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * float(
-            np.log10(total + distinct + 1))).alias("base_score"), "score")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    asked = docs.mapInArrow(_asked(-(-size // BLOCK) or 1), _ASKED)
+    answers = materialize(asked.groupBy("block").applyInArrow(_answered, _ANSWERED), "ngram_counts")
+    total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    return answers.groupBy("chunk").applyInArrow(
+        _scored(total, distinct), "doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, "
+        "n_tokens long, n_known long, train_tokens long, base_score double, score double")

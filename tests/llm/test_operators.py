@@ -185,6 +185,17 @@ def test_base_scores_are_exact_and_repeats_score_higher(docs, empty):
     assert bloom_lm.score_texts(empty, rule).count() == 0
 
 
+def test_rare_pairs_count_in_large_corpora(spark, monkeypatch):
+    # Made-up texts: one pair stands once among three million training tokens.
+    rows = [(1, "common " * 3_000_000), (2, "amber falcon"), (3, "quiet harbour"), (5, "amber falcon"), (10, "amber harbour")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (bloom_lm.BLOCK, 1 << 18):  # few and many blocks
+        monkeypatch.setattr(bloom_lm, "BLOCK", size)
+        got = {r.doc_id: r for r in bloom_lm.score_texts(df, "doc_id % 5 = 0").collect()}
+        assert got[5].n_known == got[10].n_known == 3 and got[5].base_score == pytest.approx(got[10].base_score)
+        assert got[5].score > got[10].score + 1
+
+
 def test_count_filter_keeps_levels():
     keys = np.arange(1, 5001, dtype=np.uint64)
     counts = np.random.default_rng(1).integers(1, 10_000, len(keys))

@@ -7,6 +7,7 @@ cluster and each group wastes at most a part of its last sequence beyond the opt
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from base64 import b64decode
@@ -30,24 +31,27 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(1)
 def encoding(path: str):
-    """The byte-level BPE in a rank file; special tokens in a text are ordinary text."""
+    """The byte-level BPE in a rank file, with the added tokens of the JSON file beside it."""
     import tiktoken
 
+    with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(path, "rb") as file:
         ranks = {b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: str, path: str, end: int = 0) -> np.ndarray:
-    """A text's token ids and the end id. A long text is cut before single spaces between words,
-    where tokens never join, so that it is tokenized in bounded memory."""
-    encode, parts, low = encoding(path).encode_ordinary, [], 0
+    """A text's token ids and the end id. Added tokens in the text get their own ids. A long text is
+    cut before single spaces between words, where tokens never join, so that it is tokenized in
+    bounded memory."""
+    encode, parts, low = encoding(path).encode, [], 0
     while low < len(text):
         high = low + TOKENIZED
         while high < len(text) and not (text[high] == " " and not text[high - 1].isspace()
                                         and not text[high + 1:high + 2].isspace() and high + 1 < len(text)):
             high += 1
-        parts.append(np.array(encode(text[low:high]), np.uint32))
+        parts.append(np.array(encode(text[low:high], allowed_special="all"), np.uint32))
         low = high
     return np.concatenate([*parts, np.array([end], np.uint32)])
 

@@ -135,6 +135,16 @@ def test_packing_is_a_round_trip(spark, docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_added_tokens_in_texts_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts that hold the vocabulary's added token.
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a  <|endoftext|>b <|endoftext| >"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.token_pieces(df, with_ids=True).collect():
+        assert r.ids == [*t.encode(texts[r.doc_id], add_special_tokens=False).ids, 0] and 50256 in r.ids
+
+
 def test_bin_completion_finds_optima_that_best_fit_misses():
     lengths = [6, 5, 5, 4, 4, 3, 3, 2, 2, 2]  # 36 in bins of 12: three full ones
     rng = random.Random(3)

@@ -273,6 +273,20 @@ def test_recurring_templates_go_and_other_lines_stay(spark, docs, empty):
     assert line_templates.drop_template_lines(empty).count() == 0
 
 
+def test_one_text_keeps_a_long_line(spark):
+    # Made-up texts: twelve near copies, and a passage in two texts that are otherwise unlike.
+    rng = random.Random(8)
+    body, passage, own = (" ".join(rng.choices(WORDS, k=k)) for k in (20, 60, 60))
+    rows = [(i, f"{body}\nversion {WORDS[i]}") for i in range(12)]
+    rows += [(20, f"{own}\n{passage}"), (21, f"another text\n{passage}")]
+    edited = " ".join([*own.split()[:-5], *WORDS[:5]])  # its last run is new, so it stays
+    rows += [(22, edited), (22, edited)]
+    got = line_templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lines = Counter(line for r in got for line in r.text.split("\n"))
+    assert len(got) == len(rows)
+    assert (lines[body], lines[passage], lines[own], lines[edited]) == (1, 1, 1, 2)
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, docs, empty):
     # Made-up texts: bad ones are full of marks, toxic ones hold one of two invented insults.
     rng = random.Random(6)

@@ -65,9 +65,14 @@ def split_genres(genres="genres", distinct: bool = False) -> Column:
         .otherwise(arr)
 
 
+def trimmed(text) -> Column:
+    """A text column without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def title_year(title="title") -> Column:
     """The year of a title ending in '(YYYY)' after trimming; NULL otherwise."""
-    t = F.trim(_col(title))
+    t = trimmed(_col(title))
     y = F.regexp_extract(t, r"\((\d{4})\)$", 1)
     return F.when(y != F.lit(""), y.cast("int"))
 
@@ -85,7 +90,7 @@ def utc_day(epoch_s="epoch_s") -> Column:
 
 def parse_day_month_year(text) -> Column:
     """'DD-Mon-YYYY' text (English month abbreviations) to a date; NULL when empty or unparsable."""
-    t = F.trim(_col(text))
+    t = trimmed(_col(text))
     return F.when(t.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"),
                   F.try_to_timestamp(F.initcap(t), F.lit("d-MMM-yyyy")).cast("date"))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions.columns import trimmed
 
 
 def distinct_lines(ratings: DataFrame) -> DataFrame:
@@ -33,11 +34,6 @@ def clean_gender(gender="gender"):
     return F.when(g.isin("M", "F"), g)
 
 
-def trimmed(text) -> Column:
-    """A text column without white space of any kind at its ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-
-
 def clean_zip(zip_code="zip"):
     z = trimmed(F.col(zip_code))
     return F.when(z != F.lit(""), z)
@@ -86,7 +82,7 @@ def wide_catalogue_genres(movies_wide: DataFrame, genres: DataFrame) -> DataFram
     gathered once and written into the expression as literals; the blank lookup
     line is ignored.
     """
-    lookup = genres.where(F.col("genre_id").between(0, 18) & (F.trim("genre") != ""))
+    lookup = genres.where(F.col("genre_id").between(0, 18) & (trimmed("genre") != ""))
     names = {r["genre_id"]: r["genre"] for r in lookup.collect()}
     flags = [F.when(F.col(f"flag_{i}") == 1, F.lit(names[i])) for i in sorted(names)]
     arr = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
@@ -101,10 +97,10 @@ def wide_catalogue_genres(movies_wide: DataFrame, genres: DataFrame) -> DataFram
 
 def lookups(genres: DataFrame, occupations: DataFrame) -> DataFrame:
     """Genre and occupation dimensions as one (kind, name, idx) table, blank lines dropped."""
-    g = (genres.select(F.lit("genre").alias("kind"), F.trim("genre").alias("name"),
+    g = (genres.select(F.lit("genre").alias("kind"), trimmed("genre").alias("name"),
                        F.col("genre_id").cast("int").alias("idx"))
          .where(F.col("name").isNotNull() & (F.col("name") != "")))
-    o = occupations.select(F.lit("occupation").alias("kind"), F.trim("occupation").alias("name"),
+    o = occupations.select(F.lit("occupation").alias("kind"), trimmed("occupation").alias("name"),
                            F.lit(None).cast("int").alias("idx"))
     return g.unionByName(o)
 

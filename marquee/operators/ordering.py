@@ -119,3 +119,23 @@ def encode_ids(ratings: DataFrame) -> DataFrame:
     ids = (ratings.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
            .unionByName(ratings.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"))))
     return dense_index(ids, "id", keys=["kind"]).select("kind", "id", "idx")
+
+
+def sums_before(df: DataFrame, order_col: str, value_col: str, groups: dict[str, list[str]]) -> DataFrame:
+    """Add ``<name>_n`` and ``<name>_sum`` for each of ``groups``: the number and the sum of ``value_col`` of the
+    rows with a smaller ``order_col`` and the same keys (all such rows if a group has no keys).
+
+    Same range buckets as ``ordinal``: totals of earlier buckets, plus a running sum inside the bucket, so a
+    key of any size is spread over the buckets. ``df`` should be a written copy, as it is read several times.
+    """
+    out = with_range_bucket(df, order_col)
+    buckets = out
+    for name, keys in groups.items():
+        totals = buckets.groupBy(*keys, _BUCKET).agg(F.count(value_col).alias("_n"), F.sum(value_col).alias("_s"))
+        earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.select(*keys, _BUCKET, F.sum("_n").over(earlier).alias("_n"), F.sum("_s").over(earlier).alias("_s"))
+        inside = Window.partitionBy(*keys, _BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        out = out.withColumn("_in", F.count(value_col).over(inside)).withColumn("_is", F.sum(value_col).over(inside))
+        out = out.join(totals, [*keys, _BUCKET]).withColumn(f"{name}_n", F.coalesce("_n", F.lit(0)) + F.col("_in")) \
+            .withColumn(f"{name}_sum", F.coalesce("_s", F.lit(0.0)) + F.coalesce("_is", F.lit(0.0))).drop("_n", "_s", "_in", "_is")
+    return out.drop(_BUCKET)

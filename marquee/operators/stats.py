@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import rating_time, split_genres, utc_day
-from marquee.operators.cleaning import movie_genres
+from marquee.functions.columns import rating_time, split_genres, trimmed, utc_day
+from marquee.operators.cleaning import clean_gender, movie_genres
 from marquee.operators.topk import top_n
 
 
@@ -101,14 +101,15 @@ def occupation_rating_stats(ratings: DataFrame, viewers_clean: DataFrame) -> Dat
         (F.sum("_s") / F.sum("_n")).alias("avg_rating"))
 
 
+def audience_groups(viewers: DataFrame) -> DataFrame:
+    """(user_id, gender, age_decade): gender 'unknown' unless M or F, the decade null without an age."""
+    return viewers.select("user_id", F.coalesce(clean_gender("gender"), F.lit("unknown")).alias("gender"),
+                          (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_decade"))
+
+
 def demographic_rating_stats(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Rows, raters and mean rating per (gender, age decade); gender 'unknown' unless M or F."""
-    g = F.upper(F.trim("gender"))
-    v = viewers.select(
-        "user_id",
-        F.when(g.isin("M", "F"), g).otherwise(F.lit("unknown")).alias("gender"),
-        (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_decade"))
-    u = per_user_sums(ratings).join(v, "user_id", "inner")
+    u = per_user_sums(ratings).join(audience_groups(viewers), "user_id", "inner")
     return u.groupBy("gender", "age_decade").agg(
         F.sum("_n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
         (F.sum("_s") / F.sum("_n")).alias("avg_rating"))
@@ -136,7 +137,7 @@ def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def active_user_ratings(ratings: DataFrame, viewers: DataFrame, min_ratings: int = 20) -> DataFrame:
     """Rows of users with at least ``min_ratings`` rows and complete, non-blank demographics."""
     def filled(c):
-        return F.col(c).isNotNull() & (F.trim(F.col(c).cast("string")) != "")
+        return F.col(c).isNotNull() & (trimmed(F.col(c).cast("string")) != "")
     complete = viewers.where(filled("age") & filled("gender") & filled("occupation") & filled("zip")) \
         .select("user_id")
     busy = ratings.groupBy("user_id").count().where(F.col("count") >= min_ratings).select("user_id")

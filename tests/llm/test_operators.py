@@ -273,6 +273,16 @@ def test_recurring_templates_go_and_other_lines_stay(spark, docs, empty):
     assert line_templates.drop_template_lines(empty).count() == 0
 
 
+def test_lines_with_text_of_their_own_stay(spark):
+    # Made-up one-line texts: all begin alike and go on with words of their own.
+    rng = random.Random(11)
+    for shared, own in ((23, 20), (12, 6), (7, 5)):
+        start = " ".join(rng.choices(WORDS, k=shared))
+        rows = [(i, f"{start} {' '.join(rng.choices(WORDS, k=own))}") for i in range(12)]
+        got = line_templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id, r.text) for r in got) == rows
+
+
 def test_one_text_keeps_a_long_line(spark):
     # Made-up texts: twelve near copies, and a passage in two texts that are otherwise unlike.
     rng = random.Random(8)

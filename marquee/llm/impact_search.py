@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 ROWS = 4096  # vectors in a block of the index
 QUERIES = 512  # queries in a block
+MEET = 2  # blocks of each side that meet in one task
 
 
 def _blocks(rows: int, scale: int):
@@ -99,24 +100,34 @@ def _search(k: int):
     return run
 
 
+def meeting_blocks(vectors: DataFrame, is_query: Column, scale: int, id_col: str, vector_col: str) -> DataFrame:
+    """Each block of queries with each block of the index, of the same vector length, once."""
+    data = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
+    schema = "width int, ids binary, vectors binary"
+    tall, wide = (-(-n // (MEET * size)) or 1 for n, size in ((data.count(), ROWS), (vectors.where(is_query).count(), QUERIES)))
+    index = data.mapInArrow(_blocks(ROWS, scale), schema).withColumn("i", F.pmod(F.xxhash64("ids"), F.lit(tall))) \
+        .withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(wide - 1).cast("long"))))
+    asked = vectors.where(is_query).select(F.col(id_col).cast("long").alias("vec_id"),
+                                           F.col(vector_col).alias("vector")).distinct()
+    queries = asked.mapInArrow(_blocks(QUERIES, scale), schema).select(
+        "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tall - 1).cast("long"))).alias("i"),
+        F.pmod(F.xxhash64("ids"), F.lit(wide)).alias("j"))
+    return index.join(queries, ["width", "i", "j"]).select("width", "ids", "vectors", "query_ids", "queries")
+
+
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each row where ``is_query`` holds, the k other rows with
     the highest inner product of ``floor(scale * x)``; ties go to the smaller id.
 
-    Each block of queries meets each block of the index once. Vectors that are null or hold null or
+    Each block of queries meets each block of the index once: both are dealt over a grid of tasks, the
+    index by rows and the queries by columns, and copied along the other side. Vectors that are null or hold null or
     non-finite components, and rows without an id, take no part; vectors of different lengths are
-    not compared. Products must fit in 64 bits. Rows that repeat an id are that id's copies, and
-    none of them answers its own query.
+    not compared. Products must fit in 64 bits. Rows that repeat an id are that id's copies: none
+    of them answers its own query, each can answer others, and a repeated query is asked once.
     """
-    data = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
-    schema = "width int, ids binary, vectors binary"
-    index = data.mapInArrow(_blocks(ROWS, scale), schema)
-    asked = vectors.where(is_query).select(F.col(id_col).cast("long").alias("vec_id"),
-                                           F.col(vector_col).alias("vector"))
-    queries = asked.mapInArrow(_blocks(QUERIES, scale), schema).select(
-        F.col("width").alias("query_width"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    met = index.crossJoin(queries).where("width = query_width").drop("query_width")
+    met = meeting_blocks(vectors, is_query, scale, id_col, vector_col)
     found = met.mapInPandas(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

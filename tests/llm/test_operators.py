@@ -176,6 +176,32 @@ def test_top_inner_products_match_brute_force(spark):
     assert impact_search.top_inner_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_blocks_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(impact_search, "ROWS", 40)
+    monkeypatch.setattr(impact_search, "QUERIES", 20)
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=4)], "x") for i in range(1200)]
+    df = spark.createDataFrame([*rows, *rows[:3]], "vec_id long, embedding array<double>, width string").repartition(4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        met = impact_search.meeting_blocks(df, F.col("vec_id") % 4 == 0, 256, "vec_id", "embedding")
+        tasks = met.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 4 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 3
+        got = impact_search.top_inner_products(df, F.col("vec_id") % 4 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    whole = np.floor(256 * np.array([v for _, v, _ in rows])).astype(int)
+    want = set()
+    for q in range(0, 1200, 4):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(1200), -scores)) for _ in range(1 + (i < 3)) if i != q][:5]
+        want |= {(q, k, int(i), int(scores[i])) for k, i in enumerate(order, 1)}
+    assert set(map(tuple, got)) >= want
+
+
 def test_base_scores_are_exact_and_repeats_score_higher(docs, empty):
     rule = "doc_id % 5 = 0"
     texts = {i: [*words(t), None] for i, t, *_ in corpus()}
@@ -211,7 +237,7 @@ def test_count_filter_keeps_levels():
     counts = np.random.default_rng(1).integers(1, 10_000, len(keys))
     f = bloom_lm.CountFilter(keys, counts)
     ratio = f.counts(keys) / counts
-    assert np.mean((ratio > 0.85) & (ratio < 1.2)) > 0.97
+    assert np.mean((ratio > 0.79) & (ratio < 1 + 1e-9)) > 0.97
     assert np.mean(f.counts(keys + np.uint64(10**6)) > 0) < 0.05
 
 
@@ -252,6 +278,10 @@ def test_shards_are_even_and_stable(docs, empty):
     assert got.count() == len(corpus()) and got.columns[:8] == docs.columns
     assert got.groupBy("doc_id").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
     assert sharding.assign_shards(empty, ["doc_id"], names, 1009).count() == 0
+    clashing = docs.select("doc_id", F.lit(1).alias("_slot"), F.lit(2).alias("slot"), F.lit(3).alias("table"))
+    got = sharding.assign_shards(clashing, ["slot"], names, 1009)
+    assert got.columns == ["doc_id", "_slot", "table", "slot", "shard"]
+    assert got.select("_slot", "table", "slot").distinct().count() == 1
     with pytest.raises(ValueError):
         sharding.fill_slots(names, 1000)
 

@@ -159,7 +159,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digests = materialize(digests, "digests")
     schema = "digest binary, keep_id long, group_size long"
     first = digests.select("digest", "doc_id", F.lit(1).cast("long").alias("copies")).mapInArrow(_live(FLUSH), schema)
-    live = first.repartition("digest").mapInArrow(_live(None), schema)
+    # A task's index holds about FLUSH digests, however many there are.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-digests.count() // FLUSH))
+    live = first.repartition(tasks, "digest").mapInArrow(_live(None), schema)
     return digests.join(live, "digest").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

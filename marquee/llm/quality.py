@@ -72,6 +72,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return slope, float(w[-1] - slope @ mean)
 
 
+def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows whose keys have the smallest hashes, or all if there are fewer.
+
+    Rows beyond a bound that is known to leave enough are dropped where they are read, so hardly more
+    than ``n`` are sorted and sent on, whatever the table's size."""
+    share = (n + 10 * n ** 0.5 + 100) / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.xxhash64(key) <= F.lit(int(share * 2 ** 64) - 2 ** 63))
+    return rows.orderBy(F.xxhash64(key), key).limit(n)
+
+
 def _logit(p: Column) -> Column:
     p = F.least(F.lit(1 - 1e-6), F.greatest(F.lit(1e-6), p))
     return F.log(p / (1 - p))
@@ -108,8 +119,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     rows = materialize(rows.mapInArrow(
         _measure, "doc_id long, site string, section string, features array<double>"), "text_properties")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    sample = rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = sample.select("features", "label").toPandas()
+    sample = first_by_hash(rows.join(known, "doc_id"), "doc_id", SAMPLE).select("features", "label").toPandas()
     if sample["label"].nunique() < 2:
         return rows.select("doc_id", *[F.lit(v).alias(c) for c, v in [
             ("evidence", 0.0), ("site_quality", 1.0), ("section_quality", 1.0), ("quality", 1.0), ("good", True)]])

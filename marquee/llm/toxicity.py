@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.quality import fit_logistic
+from marquee.llm.quality import first_by_hash, fit_logistic
 from marquee.llm.words import LETTERS, parts, word_hashes
 
 SAMPLE = 10_000  # labelled documents the chain is fitted on, at most
@@ -102,8 +102,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], th
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     usable = labels.where(" and ".join(f"`{c}` in (0, 1)" for c in categories)).where("doc_id is not null")
-    sample = usable.select("doc_id", *categories).dropDuplicates(["doc_id"]).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).toPandas()
+    sample = first_by_hash(usable.select("doc_id", *categories).dropDuplicates(["doc_id"]), "doc_id", SAMPLE).toPandas()
     ids = docs.sparkSession.createDataFrame([(int(i),) for i in sample["doc_id"]], "doc_id long")
     table = docs.join(F.broadcast(ids), "doc_id").mapInArrow(_distinct_words, "doc_id long, words array<long>").toArrow()
     table = table.sort_by("doc_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.session import materialize
 
 ROWS_PER_BUCKET = 500_000
+PARTS = 64  # quantiles of a source's keys
 
 
 def word_count(text: Column) -> Column:
@@ -60,8 +61,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume:
     is taken if at least half of it fits. A null text has size 0 and is never taken; a null source
     is a source of its own; rows without an id take part, and repeated rows are taken together.
 
-    Keys fall into equally likely buckets; sums per source and bucket tell where each budget ends,
-    so a source of any size is sorted bucket by bucket.
+    Each source's keys are cut at their own quantiles, and evenly between these, into buckets; sums per
+    bucket tell where each budget ends, so a source of any size is sorted bucket by bucket.
     """
     text = F.col(text_col)
     weight = F.least(F.lit(1.0), F.greatest(F.lit(0.001), F.coalesce(
@@ -70,8 +71,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume:
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                        word_count(text).alias("size"), (-F.log(uniform) / weight).alias("key"))
     rows = materialize(rows, "mix_rows")
-    buckets = -(-rows.count() // ROWS_PER_BUCKET) * 16
-    rows = rows.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
+    cuts = rows.groupBy("source").agg(F.percentile_approx("key", [i / PARTS for i in range(PARTS + 1)], 1000).alias("cuts"))
+    finer = -(-rows.count() // (ROWS_PER_BUCKET * PARTS)) or 1
+    rows = rows.alias("r").join(cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source"))).select("r.*", "cuts")
+    part = F.greatest(F.size(F.filter("cuts", lambda x: x <= F.col("key"))), F.lit(1)).cast("int")
+    low, high = F.element_at("cuts", part), F.element_at("cuts", F.least(part + 1, F.size("cuts")))
+    within = F.when(high > low, F.floor((F.col("key") - low) / (high - low) * finer)).otherwise(0)
+    rows = rows.withColumn("bucket", part * finer + F.least(F.greatest(within, F.lit(0)), F.lit(finer - 1))).drop("cuts")
     sums = materialize(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "mix_sums")
     targets = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, volume, most)
     targets = targets.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(

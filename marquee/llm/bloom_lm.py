@@ -79,8 +79,8 @@ class CountFilter:
 
 
 def level_counts(levels: np.ndarray) -> np.ndarray:
-    """The middle of each count level; 0 for level 0."""
-    return np.where(levels > 0, STEP**(levels - 0.5), 0.0)
+    """The least count of each level, so that the counts of a word's successors never exceed its own; 0 for level 0."""
+    return np.where(levels > 0, STEP**(levels - 1.0), 0.0)
 
 
 def _before(ids: np.ndarray, at: np.ndarray, start=END) -> np.ndarray:
@@ -140,7 +140,7 @@ def _asked(blocks: int):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, texts.schema) as out:
             out.write_table(texts)
-        own, w, p = number % blocks, _cuts(words, blocks), _cuts(pairs, blocks)
+        own, w, p = int(mix(np.array([number], np.uint64))[0]) % blocks, _cuts(words, blocks), _cuts(pairs, blocks)
         short = (pairs >> np.uint64(1)).astype(np.uint32)  # tells pairs of one block apart
         return _table([(b, number, words[w[b]:w[b + 1]].tobytes(), word_n[w[b]:w[b + 1]].tobytes(),
                         short[p[b]:p[b + 1]].tobytes(), _pack(pair_n[p[b]:p[b + 1]]),

@@ -54,12 +54,11 @@ def assign_shards(df: DataFrame, keys: list[str], shards: list[str], slots: int
     Equal keys always share a shard; a null key is a key like any other. The table is broadcast,
     which is safe as its size is ``slots`` whatever the data, so no row is shuffled.
     """
-    table = slot_table(df.sparkSession, shards, slots).select(
-        F.col("slot").alias("_slot"), F.col("shard").alias("_shard"))
-    keep = [c for c in df.columns if c not in (slot_col, shard_col)]
-    hashed = df.withColumn("_key_slot", F.pmod(F.xxhash64(*keys), F.lit(slots)))
-    placed = hashed.join(F.broadcast(table), F.col("_key_slot") == F.col("_slot"))
-    return placed.select(*keep, F.col("_slot").alias(slot_col), F.col("_shard").alias(shard_col))
+    rows, table = df.alias("rows"), slot_table(df.sparkSession, shards, slots).alias("table")
+    key_slot = F.pmod(F.xxhash64(*[F.col(f"rows.`{k}`") for k in keys]), F.lit(slots))
+    keep = [F.col(f"rows.`{c}`") for c in df.columns if c not in (slot_col, shard_col)]
+    return rows.join(F.broadcast(table), key_slot == F.col("table.slot")).select(
+        *keep, F.col("table.slot").alias(slot_col), F.col("table.shard").alias(shard_col))
 
 
 def write_shards(df: DataFrame, path: str, keys: list[str], shards: list[str], slots: int = SLOTS) -> None:

@@ -27,9 +27,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the largest id of each exact text, and one row of a repeated row."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_text"))
-    marked = docs.withColumn("_text", F.sha2(normalised(F.col("text")), 256))
-    return marked.join(kept, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256")
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
+    key = ["doc_id", "text_sha256"]
+    return marked.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document as often as the source mix takes it."""
-    taken = mix_sources(docs).where("epochs > 0").groupBy("doc_id").agg(F.max("epochs").cast("int").alias("_epochs"))
-    return docs.join(taken, "doc_id").withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_epochs"))).select(docs.columns)
+    taken = mix_sources(docs).where("epochs > 0").groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
+    times = taken.select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "epochs"))).select("doc_id")
+    return docs.join(times, "doc_id").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,18 +50,19 @@ def user_holdout_capped(ratings: DataFrame, start: int = 1, stop: int = 10, max_
                         test_label: str = "test", train_label: str = "train") -> DataFrame:
     """As ``user_holdout``, but only the first ``max_test`` eligible rows in export order are test.
 
-    A cap that is missing, zero or negative means no cap. The eligible rows are
-    numbered globally with the distributed ``ordinal``.
+    A cap that is missing, zero or negative means no cap. The eligible rows are numbered with the
+    distributed ``ordinal``, and only the ``order_col`` of the last test row, which must be unique, is
+    looked up.
     """
     o = with_user_ordinal(ratings, user_col, order_col, "ordinal")
     eligible = F.col("ordinal").between(start, stop)
     if not max_test or max_test <= 0:
         return o.withColumn("split", F.when(eligible, F.lit(test_label)).otherwise(F.lit(train_label)))
-    chosen = ordinal(o.where(eligible).select(order_col), order_col, out_col="_epos") \
-        .where(F.col("_epos") <= max_test).select(order_col, F.lit(True).alias("_chosen"))
-    out = o.join(chosen, order_col, "left")
-    return out.withColumn("split", F.when(F.col("_chosen"), F.lit(test_label)).otherwise(F.lit(train_label))) \
-        .drop("_chosen")
+    last = ordinal(o.where(eligible).select(order_col), order_col, out_col="_place") \
+        .where(F.col("_place") == max_test).select(order_col).first()
+    if last:
+        eligible = eligible & (F.col(order_col) <= F.lit(last[0]))
+    return o.withColumn("split", F.when(eligible, F.lit(test_label)).otherwise(F.lit(train_label)))
 
 
 def random_split(ratings: DataFrame, weights=(7, 3), seed: int = 0,

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "marquee",
@@ -73,11 +74,17 @@ def materialize(df, name: str, spark: SparkSession | None = None):
     This cuts the lineage like a reliable ``checkpoint()`` does, but computes the
     plan only once (a checkpoint runs the plan for its count and again for its
     write unless the data is cached), and the copy is an ordinary table that any
-    executor can read after another one is lost.
+    executor can read after another one is lost. The shuffle files of the write are freed when it
+    ends, so a job of many steps holds on local disks what one step needs, not the sum.
     """
     spark = spark or df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
     return spark.read.parquet(path)
 
 

@@ -178,3 +178,22 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     w = Window.partitionBy("movie_id")
     return h.withColumn("n_movie", F.sum("n").over(w)).withColumn("share", F.col("n") / F.col("n_movie")) \
         .select("movie_id", "rating", "n", "share")
+
+
+def rating_sessions(ratings: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Each user's sittings: runs of ratings with at most ``gap_s`` seconds between neighbours.
+
+    Ratings in one slot of ``gap_s`` seconds are always in one sitting, so they are first collapsed
+    to a row per user and slot. The window then sorts slots, not ratings: a user has no more of them
+    than their time span holds, however many ratings they give. Ratings without a time are left out.
+    """
+    slots = ratings.where(F.col("epoch_s").isNotNull()).groupBy(
+        "user_id", F.floor(F.col("epoch_s") / gap_s).alias("_slot")).agg(
+        F.min("epoch_s").alias("_from"), F.max("epoch_s").alias("_to"),
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    w = Window.partitionBy("user_id").orderBy("_slot")
+    starts = F.coalesce((F.col("_from") - F.lag("_to").over(w) > gap_s).cast("int"), F.lit(1))
+    numbered = slots.withColumn("_starts", starts).withColumn("session", F.sum("_starts").over(w))
+    return numbered.groupBy("user_id", "session").agg(
+        rating_time(F.min("_from")).alias("started_at"), rating_time(F.max("_to")).alias("ended_at"),
+        F.sum("_n").alias("n_ratings"), (F.sum("_s") / F.sum("_n")).alias("avg_rating"))

@@ -231,4 +231,20 @@ h AS (SELECT movie_id, rating, count(*) AS n FROM v GROUP BY movie_id, rating)
 SELECT movie_id, rating, n, n / sum(n) OVER (PARTITION BY movie_id) AS share FROM h
 """
 
+
+def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rater's sittings, which end after 30 minutes without a rating, for session-based models."""
+    return stats.rating_sessions(usable_ratings(spark, data_dir))
+
+
+RATING_SESSIONS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+s AS (SELECT *, CASE WHEN epoch_s - lag(epoch_s) OVER w <= 1800 THEN 0 ELSE 1 END AS starts
+      FROM v WHERE epoch_s IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS session FROM s)
+SELECT user_id, session, make_timestamp(min(epoch_s) * 1000000) AS started_at,
+       make_timestamp(max(epoch_s) * 1000000) AS ended_at, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM n GROUP BY user_id, session
+"""
+
 __all__ = [name for name in dir() if not name.startswith("_") and name != "stats"]

@@ -20,6 +20,7 @@ CASES = [
     (S.distinct_users_in_order, S.DISTINCT_USERS_IN_ORDER_SQL),
     (S.genre_year_trends, S.GENRE_YEAR_TRENDS_SQL),
     (S.rating_histogram, S.RATING_HISTOGRAM_SQL),
+    (S.rating_sessions, S.RATING_SESSIONS_SQL),
 ]
 
 
@@ -45,3 +46,15 @@ def test_years_do_not_depend_on_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert far == utc
+
+
+def test_sessions_break_only_after_longer_gaps(spark):
+    from marquee.operators.stats import rating_sessions
+    # Times around the ends of slots, before 1970, repeated and missing.
+    times = {1: [1799, 1800, 3600, 5401, 5401], 2: [-1801, -1, 1799, 3600], 3: [None], 4: [7, None]}
+    rows = [(u, t, 4.0) for u, ts in times.items() for t in ts]
+    found = rating_sessions(spark.createDataFrame(rows, "user_id long, epoch_s long, rating double"))
+    got = sorted((r["user_id"], r["session"], int(r["started_at"].timestamp()), int(r["ended_at"].timestamp()),
+                  r["n_ratings"]) for r in found.collect())
+    assert got == [(1, 1, 1799, 3600, 3), (1, 2, 5401, 5401, 2), (2, 1, -1801, 1799, 3), (2, 2, 3600, 3600, 1),
+                   (4, 1, 7, 7, 1)]

@@ -10,7 +10,9 @@ unpartitioned window would move every row into one task. Instead:
 4. rows are numbered inside their (key, bucket) and shifted by the offset.
 
 Splitting each key by order range also splits a key that holds a large share of
-all rows (a very heavy rater), so no task holds more than one bucket of it.
+all rows (a very heavy rater), so no task holds more than one bucket of it. Keys with
+no more rows than a bucket should have need no splitting: they are numbered by one
+window, which moves each row once.
 """
 
 from __future__ import annotations
@@ -64,6 +66,34 @@ def ordinal(df: DataFrame, order_col: str, keys: list[str] | None = None, out_co
     keys = list(keys or [])
     if write_input:
         df = materialize(df, "ordinal_input")
+    if not keys or n_buckets:
+        return _ordinal_by_bucket(df, order_col, keys, out_col, total_col, n_buckets)
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
+    large = _large_keys(df, keys)
+    small = df if large is None else df.join(F.broadcast(large), keys, "left_anti")
+    each = Window.partitionBy(*keys)
+    small = small.select(*keys, *[c for c in df.columns if c not in keys])
+    if total_col:
+        small = small.withColumn(total_col, F.count(F.lit(1)).over(each))
+    place = F.row_number().over(each.orderBy(F.col(order_col).asc_nulls_last()))
+    small = small.withColumn(out_col, place.cast("bigint"))
+    if large is None:
+        return small
+    rest = df.join(F.broadcast(large), keys, "left_semi")
+    return small.unionByName(_ordinal_by_bucket(rest, order_col, keys, out_col, total_col, None))
+
+
+def _large_keys(df: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with more than ``ROWS_PER_BUCKET`` rows, or None without any."""
+    if df.count() <= ROWS_PER_BUCKET:
+        return None
+    large = materialize(df.groupBy(*keys).count().where(F.col("count") > ROWS_PER_BUCKET).select(*keys), "large_keys")
+    return None if large.isEmpty() else large
+
+
+def _ordinal_by_bucket(df: DataFrame, order_col: str, keys: list[str], out_col: str, total_col: str | None,
+                       n_buckets: int | None) -> DataFrame:
     b = with_range_bucket(df, order_col, n_buckets)
     counts = b.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     w = Window.partitionBy(*keys).orderBy(_BUCKET)

@@ -49,6 +49,24 @@ def test_ordinal_with_a_hot_key(spark):
     assert [got[s] for s in hot] == list(range(1, len(hot) + 1))
 
 
+@pytest.mark.parametrize("most", [10_000, 100])
+def test_ordinal_numbers_keys_of_all_sizes_and_moves_small_ones_once(spark, monkeypatch, capsys, most):
+    # Made-up rows: key 1 has 1000 of them, more than a bucket should have in the second case; one has no key.
+    monkeypatch.setattr(O, "ROWS_PER_BUCKET", most)
+    df = spark.range(0, 3000, numPartitions=5).select(
+        F.col("id").alias("seq"), F.when(F.col("id") == 7, None).when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50 + 2).alias("k"))
+    out = O.ordinal(df, "seq", keys=["k"], out_col="o", total_col="n")
+    want, seen = {}, {}
+    for s in (s for s in range(3000) if s != 7):
+        k = 1 if s % 3 == 0 else s % 50 + 2
+        seen[k] = seen.get(k, 0) + 1
+        want[s] = (k, seen[k])
+    assert {r["seq"]: (r["k"], r["o"], r["n"]) for r in out.collect()} == {s: (k, o, seen[k]) for s, (k, o) in want.items()}
+    if most > 3000:
+        out.explain()
+        assert "Join" not in capsys.readouterr().out
+
+
 def test_running_max_matches_scan(spark, sf_small):
     lines = rating_lines(spark, sf_small).where(F.col("epoch_s").isNotNull()).select("seq", "epoch_s")
     got = {r["seq"]: r["hw"] for r in O.running_max_before(lines, "seq", "epoch_s", "hw").collect()}

@@ -1,5 +1,9 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators import cleaning
 from marquee.plans import statistics as S
 from tests.oracle import assert_same
 
@@ -58,3 +62,12 @@ def test_sessions_break_only_after_longer_gaps(spark):
                   r["n_ratings"]) for r in found.collect())
     assert got == [(1, 1, 1799, 3600, 3), (1, 2, 5401, 5401, 2), (2, 1, -1801, 1799, 3), (2, 2, 3600, 3600, 1),
                    (4, 1, 7, 7, 1)]
+
+
+def test_lines_are_dealt_over_tasks_of_bounded_size_before_copies_are_dropped(spark, monkeypatch):
+    # Made-up lines: 2000 of them in one input task, each ingested twice.
+    monkeypatch.setattr(cleaning, "MOST_ROWS", 100)
+    lines = spark.range(0, 2000, numPartitions=1).select((F.col("id") % 1000).alias("seq"), (F.col("id") % 1000 % 7).alias("user_id"))
+    kept = cleaning.distinct_lines(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["seq"], r["user_id"]) for r in kept) == [(i, i % 7) for i in range(1000)]
+    assert max(Counter(r["task"] for r in kept).values()) <= 100

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import rating_time, split_genres, trimmed, utc_day
-from marquee.operators.cleaning import clean_gender, movie_genres
+from marquee.operators.cleaning import clean_gender, movie_genres, tasks_for
 from marquee.operators.topk import top_n
 
 
@@ -115,18 +115,21 @@ def demographic_rating_stats(ratings: DataFrame, viewers: DataFrame) -> DataFram
         (F.sum("_s") / F.sum("_n")).alias("avg_rating"))
 
 
-def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def user_genre_profile(ratings: DataFrame, movies: DataFrame, rows: int | None = None) -> DataFrame:
     """Per (user, genre): rows and mean rating, and the share of the user's catalogued rows.
 
-    Ratings are first summed per (user, movie) so that re-ratings cost one row,
-    then joined to the catalogue's (movie, genre) rows.
+    Ratings are first summed per (user, movie) so that re-ratings cost one row, then joined to the
+    catalogue's genre lists and dealt by user. Genres are unfolded only there, so a rating moves as one
+    row. The number of tasks follows ``rows``, the number of ratings or more (counted if not given).
     """
-    um = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    tasks = tasks_for(ratings, 2 * (ratings.count() if rows is None else rows))
+    um = ratings.repartition(tasks, "user_id", "movie_id").groupBy("user_id", "movie_id") \
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
     cat = um.join(movies.select("movie_id", split_genres("genres", distinct=True).alias("_g")), "movie_id", "inner")
     # A NULL genre entry per catalogued rating carries the user's total through the
     # same aggregation, so no second pass or join is needed for the share.
-    g = cat.select("user_id", "_n", "_s",
-                   F.explode(F.concat("_g", F.array(F.lit(None).cast("string")))).alias("genre"))
+    g = cat.repartition(tasks, "user_id").select(
+        "user_id", "_n", "_s", F.explode(F.concat("_g", F.array(F.lit(None).cast("string")))).alias("genre"))
     prof = g.groupBy("user_id", "genre").agg(F.sum("_n").alias("n_ratings"), F.sum("_s").alias("_s"))
     total = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("user_id"))
     return (prof.withColumn("_total", total).where(F.col("genre").isNotNull())

@@ -138,7 +138,8 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, n_ratings, avg_rating FRO
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings count, mean rating and share per genre."""
-    return stats.user_genre_profile(usable_ratings(spark, data_dir), load(spark, data_dir, "movies"))
+    return stats.user_genre_profile(usable_ratings(spark, data_dir), load(spark, data_dir, "movies"),
+                                    load(spark, data_dir, "ratings").count())
 
 
 USER_GENRE_PROFILE_SQL = f"""

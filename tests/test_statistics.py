@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning
+from marquee.operators import cleaning, stats
 from marquee.plans import statistics as S
 from tests.oracle import assert_same
 
@@ -71,3 +71,14 @@ def test_lines_are_dealt_over_tasks_of_bounded_size_before_copies_are_dropped(sp
     kept = cleaning.distinct_lines(lines).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r["seq"], r["user_id"]) for r in kept) == [(i, i % 7) for i in range(1000)]
     assert max(Counter(r["task"] for r in kept).values()) <= 100
+
+
+def test_genre_profiles_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Made-up ratings: 500 users with four each, of two movies.
+    monkeypatch.setattr(cleaning, "MOST_ROWS", 100)
+    ratings = spark.range(2000).select((F.col("id") % 500).alias("user_id"), (F.col("id") % 2).alias("movie_id"), F.lit(4.0).alias("rating"))
+    movies = spark.createDataFrame([(0, "Drama|War"), (1, "War")], "movie_id long, genres string")
+    out = stats.user_genre_profile(ratings, movies).withColumn("task", F.spark_partition_id()).collect()
+    want = [(u, g, 4, 4.0, 1.0) for u in range(500) for g in (["Drama", "War"] if u % 2 == 0 else ["War"])]
+    assert sorted(tuple(r)[:5] for r in out) == want
+    assert max(Counter(r["task"] for r in out).values()) <= 100

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 ROWS = 4096  # vectors in a block of the index
 QUERIES = 512  # queries in a block
-MEET = 2  # blocks of each side that meet in one task
+MEET = 16  # blocks of queries that meet a block of the index in one task; more of them mean fewer copies of the index
 
 
 def _blocks(rows: int, scale: int):
@@ -104,7 +104,8 @@ def meeting_blocks(vectors: DataFrame, is_query: Column, scale: int, id_col: str
     """Each block of queries with each block of the index, of the same vector length, once."""
     data = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
     schema = "width int, ids binary, vectors binary"
-    tall, wide = (-(-n // (MEET * size)) or 1 for n, size in ((data.count(), ROWS), (vectors.where(is_query).count(), QUERIES)))
+    tall, wide = (-(-n // size) or 1 for n, size in (
+        (data.count(), ROWS), (vectors.where(is_query).count(), MEET * QUERIES)))
     index = data.mapInArrow(_blocks(ROWS, scale), schema).withColumn("i", F.pmod(F.xxhash64("ids"), F.lit(tall))) \
         .withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(wide - 1).cast("long"))))
     asked = vectors.where(is_query).select(F.col(id_col).cast("long").alias("vec_id"),
@@ -113,7 +114,8 @@ def meeting_blocks(vectors: DataFrame, is_query: Column, scale: int, id_col: str
         "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tall - 1).cast("long"))).alias("i"),
         F.pmod(F.xxhash64("ids"), F.lit(wide)).alias("j"))
-    return index.join(queries, ["width", "i", "j"]).select("width", "ids", "vectors", "query_ids", "queries")
+    # Spark sizes the queries before they are copied, and would send all copies through the driver.
+    return index.join(queries.hint("merge"), ["width", "i", "j"]).select("width", "ids", "vectors", "query_ids", "queries")
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id_col: str = "vec_id",

@@ -176,6 +176,12 @@ def test_top_inner_products_match_brute_force(spark):
     assert impact_search.top_inner_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_copied_query_blocks_are_not_sent_through_the_driver(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    met = impact_search.meeting_blocks(df, F.col("vec_id") % 4 == 0, 256, "vec_id", "embedding")
+    assert "BroadcastHashJoin" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vector_blocks_meet_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(impact_search, "ROWS", 40)
     monkeypatch.setattr(impact_search, "QUERIES", 20)

@@ -12,7 +12,7 @@ from marquee.operators.quality import WEEK_S
 from marquee.operators.ordering import running_max_before
 from marquee.session import remove_own_folder, scratch_dir
 from marquee.sources.published import latest_version, publish, read_latest
-from marquee.streaming.batches import committed_batches, write_once
+from marquee.streaming.batches import committed_batches, run_query, write_once
 
 
 def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -23,14 +23,6 @@ def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return r.parquet(source_dir)
 
 
-def _run(writer, available_now: bool):
-    if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
-
-
 def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
                   max_files_per_trigger: int | None = 1):
     """Validate arriving lines into ``<out_dir>/clean`` and ``<out_dir>/quarantine``.
@@ -50,7 +42,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str, available_
     for name, df in (("clean", good), ("quarantine", bad)):
         w = (df.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/{name}")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-        queries.append(_run(w, available_now))
+        queries.append(run_query(w, spark, available_now))
     return queries
 
 
@@ -75,7 +67,7 @@ def item_stats_stream(spark: SparkSession, source_dir: str, out_dir: str, availa
 
     w = (agg.writeStream.outputMode("complete").foreachBatch(publish_batch)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/item_stats"))
-    return _run(w, available_now)
+    return run_query(w, spark, available_now)
 
 
 def item_stats_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -131,7 +123,7 @@ def daily_activity_stream(spark: SparkSession, source_dir: str, out_dir: str, la
 
     w = (lines.writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/daily_activity"))
-    return _run(w, available_now)
+    return run_query(w, spark, available_now)
 
 
 def daily_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:

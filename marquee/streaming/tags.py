@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.columns import normalise_tag
-from marquee.streaming.batches import committed_batches, write_once
+from marquee.streaming.batches import committed_batches, run_query, write_once
 
 
 def _tag_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -39,12 +39,7 @@ def tag_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, availa
                        f"{out_dir}/{name}", batch_id)
         w = (df.writeStream.foreachBatch(write_counts)
              .option("checkpointLocation", f"{out_dir}/_checkpoints/tag_{name}"))
-        if available_now:
-            q = w.trigger(availableNow=True).start()
-            q.awaitTermination()
-        else:
-            q = w.start()
-        queries.append(q)
+        queries.append(run_query(w, spark, available_now))
     return queries
 
 

@@ -156,16 +156,26 @@ def sums_before(df: DataFrame, order_col: str, value_col: str, groups: dict[str,
     rows with a smaller ``order_col`` and the same keys (all such rows if a group has no keys).
 
     Same range buckets as ``ordinal``: totals of earlier buckets, plus a running sum inside the bucket, so a
-    key of any size is spread over the buckets. ``df`` should be a written copy, as it is read several times.
+    key of any size is spread over the buckets. Keys with no more rows than a bucket should have aren't split, so only
+    large keys need totals. ``df`` should be a written copy, as it is read several times.
     """
-    out = with_range_bucket(df, order_col)
-    buckets = out
+    out = buckets = with_range_bucket(df, order_col)
     for name, keys in groups.items():
-        totals = buckets.groupBy(*keys, _BUCKET).agg(F.count(value_col).alias("_n"), F.sum(value_col).alias("_s"))
-        earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        totals = totals.select(*keys, _BUCKET, F.sum("_n").over(earlier).alias("_n"), F.sum("_s").over(earlier).alias("_s"))
-        inside = Window.partitionBy(*keys, _BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        out = out.withColumn("_in", F.count(value_col).over(inside)).withColumn("_is", F.sum(value_col).over(inside))
-        out = out.join(totals, [*keys, _BUCKET]).withColumn(f"{name}_n", F.coalesce("_n", F.lit(0)) + F.col("_in")) \
-            .withColumn(f"{name}_sum", F.coalesce("_s", F.lit(0.0)) + F.coalesce("_is", F.lit(0.0))).drop("_n", "_s", "_in", "_is")
+        for key in keys:
+            out = out.where(F.col(key).isNotNull())
+        large = _large_keys(df, keys) if keys else None
+        if keys and large is None:
+            out = out.withColumn("_part", F.lit(0)).withColumn("_n", F.lit(0)).withColumn("_s", F.lit(0.0))
+        else:
+            split = buckets.join(F.broadcast(large), keys, "left_semi") if keys else buckets
+            totals = split.groupBy(*keys, _BUCKET).agg(F.count(value_col).alias("_n"), F.sum(value_col).alias("_s"))
+            earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+            totals = totals.select(*keys, _BUCKET, F.col(_BUCKET).alias("_part"), F.sum("_n").over(earlier).alias("_n"),
+                                   F.sum("_s").over(earlier).alias("_s"))
+            # A row per bucket of each large key, of which there are few.
+            out = out.join(F.broadcast(totals), [*keys, _BUCKET], "left").withColumn("_part", F.coalesce("_part", F.lit(-1)))
+        inside = Window.partitionBy(*keys, "_part").orderBy(F.col(order_col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        out = out.withColumn(f"{name}_n", F.coalesce("_n", F.lit(0)) + F.count(value_col).over(inside)) \
+            .withColumn(f"{name}_sum", F.coalesce("_s", F.lit(0.0)) + F.coalesce(F.sum(value_col).over(inside), F.lit(0.0))) \
+            .drop("_part", "_n", "_s")
     return out.drop(_BUCKET)

@@ -75,3 +75,20 @@ def test_running_max_matches_scan(spark, sf_small):
         want[r["seq"]] = best
         best = r["epoch_s"] if best is None else max(best, r["epoch_s"])
     assert got == want
+
+
+def test_sums_before_are_the_same_for_keys_cut_into_buckets(spark, monkeypatch):
+    # Key 0 holds most rows; rows without a key belong to no group.
+    rows = [(s, None if s % 50 == 7 else 0 if s % 3 else s % 7, float(s % 10)) for s in range(400)]
+    df = spark.createDataFrame(rows, "seq long, k long, v double")
+    want, seen = {}, {}
+    for s, k, v in rows:
+        if k is not None:
+            want[s] = tuple(seen.get(k, (0, 0.0)))
+            seen[k] = (want[s][0] + 1, want[s][1] + v)
+    for most in (100, 10_000):
+        monkeypatch.setattr(O, "ROWS_PER_BUCKET", most)
+        out = O.sums_before(df, "seq", "v", {"k": ["k"]})
+        assert {r.seq: (r.k_n, r.k_sum) for r in out.collect()} == want
+    # Keys of ordinary size need one move of the rows and no table of totals.
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()

@@ -11,6 +11,17 @@ def _write(path, text):
         fh.write(text)
 
 
+def test_numbering_lines_in_file_order_moves_no_line(spark, tmp_out):
+    d = os.path.join(tmp_out, "order")
+    os.makedirs(d)
+    # Made-up lines in two files.
+    _write(os.path.join(d, "a.tsv"), "1\t10\t4.0\t100\n2\t20\t3.5\t200\n")
+    _write(os.path.join(d, "b.tsv"), "3\t30\t5.0\t300\n4\t40\t0.5\t400\n")
+    df = T.read_ratings_tsv_ordered(spark, d)
+    assert [(r["pos"], r["user_id"]) for r in df.orderBy("pos").collect()] == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert "row_number" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ratings_csv_drops_every_header(spark, tmp_out):
     d = os.path.join(tmp_out, "r")
     os.makedirs(d)
